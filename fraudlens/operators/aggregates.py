@@ -1,8 +1,9 @@
 """Grouped measures shared by many analyses.
 
-`share_of_total` adds each group's percentage of a column's total. The total is a
-scalar subquery over the aggregated rows, so no cross join and no single-partition
-window is needed, whatever the number of groups.
+`share_of_total` adds each group's percentage of a column's total, for results that
+are already aggregated to a bounded number of groups (channels, statuses, tiers,
+countries). The total is a window over those grouped rows, so the upstream plan is
+computed once; raw fact rows never pass through it.
 
 `flag_measures` are the conditional aggregates of a flag profile (flagged count, rate
 and value); they are plain aggregate expressions, so they combine with any other
@@ -11,11 +12,12 @@ aggregates in a single map-side-combined groupBy.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlens.functions.numeric import pct2
 
+
 def zero_money() -> Column:
     return F.lit(0).cast("decimal(22,2)")
 
@@ -25,12 +27,13 @@ def share_of_total(df: DataFrame, shares: dict[str, tuple[str, int]]) -> DataFra
 
     A zero or NULL total gives NULL.
     """
-    totals = df.agg(*[F.sum(col).alias(f"_total_{out}") for out, (col, _) in shares.items()])
-    cols = {}
-    for out, (col, scale) in shares.items():
-        total = totals.select(f"_total_{out}").scalar()
-        cols[out] = pct2(F.col(col), total, part_scale=scale, whole_scale=scale)
-    return df.withColumns(cols)
+    everything = Window.partitionBy()
+    totals = {f"_total_{out}": F.sum(col).over(everything) for out, (col, _) in shares.items()}
+    cols = {
+        out: pct2(F.col(col), F.col(f"_total_{out}"), part_scale=scale, whole_scale=scale)
+        for out, (col, scale) in shares.items()
+    }
+    return df.withColumns(totals).withColumns(cols).drop(*totals)
 
 
 def flagged_amount(flag: str = "is_flagged", amount: str = "amount_usd") -> Column:

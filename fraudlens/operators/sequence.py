@@ -204,9 +204,11 @@ def global_rank(
         ranks = hist.select(value, (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int").alias(out))
     elif kind == "percent_rank_asc":
         w = Window.orderBy(F.col(value).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
-        total = hist.agg(F.sum("_n")).scalar()
-        lower = F.coalesce(F.sum("_n").over(w), F.lit(0))
-        pr = F.when(total <= 1, F.lit(0).cast(REPORT)).otherwise(pct2(lower, total - 1))
+        hist = hist.withColumns(
+            {"_lower": F.coalesce(F.sum("_n").over(w), F.lit(0)), "_total": F.sum("_n").over(Window.partitionBy())}
+        )
+        total = F.col("_total")
+        pr = F.when(total <= 1, F.lit(0).cast(REPORT)).otherwise(pct2(F.col("_lower"), total - 1))
         ranks = hist.select(value, pr.alias(out))
     else:
         raise ValueError(f"unknown rank kind {kind!r}")
