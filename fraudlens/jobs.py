@@ -23,6 +23,7 @@ from fraudlens.plans import (
     trends,
 )
 from fraudlens import warehouse
+from fraudlens.sources import csv_load, feed
 
 
 def _wh(spark: SparkSession, root: str):
@@ -247,3 +248,20 @@ def run_investigation(spark: SparkSession, root: str) -> DataFrame:
 def open_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Open and register the six tables by name; one row per table with its row count."""
     return warehouse.open_warehouse_job(spark, root)
+
+
+# --- sources
+def load_transaction_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Load the delivery's clean files into typed fact rows, write them and return them."""
+    lines = warehouse.read_feed_lines(spark, root)
+    return feed.write_transaction_feed(lines, warehouse.scratch_path(spark, "feed") + "/fact_transactions.parquet")
+
+
+def feed_rejects(spark: SparkSession, root: str) -> DataFrame:
+    return feed.feed_rejects(warehouse.read_feed_lines(spark, root))
+
+
+def create_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Check the given tables' schemas, then create the six tables empty under the shared folder."""
+    warehouse.open_warehouse(spark, root, register=False)
+    return csv_load.create_warehouse(spark, warehouse.scratch_path(spark, "warehouse"))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fraudlens import schema as S
+from fraudlens.sources.tables import table_locations
 
 
 class SchemaMismatch(ValueError):
@@ -69,9 +70,21 @@ def check_schema(stored: StructType, name: str) -> None:
         )
 
 
-def read_table(spark: SparkSession, root: str, name: str, check: bool = True) -> DataFrame:
-    """Read one warehouse table with its declared schema, after checking the stored one."""
-    path = table_path(root, name)
+def read_table(
+    spark: SparkSession,
+    root: str,
+    name: str,
+    check: bool = True,
+    locations: dict[str, str] | None = None,
+) -> DataFrame:
+    """Read one warehouse table with its declared schema, after checking the stored one.
+
+    The table's location comes from the newest published manifest under `root`, if
+    any, else it is `<root>/<name>.parquet`.
+    """
+    if locations is None:
+        locations = table_locations(spark, root)
+    path = locations.get(name, table_path(root, name))
     if check:
         check_schema(spark.read.parquet(path).schema, name)
     return spark.read.schema(S.table_schema(name)).parquet(path)
@@ -81,7 +94,8 @@ def open_warehouse(
     spark: SparkSession, root: str, register: bool = True, check: bool = True
 ) -> Warehouse:
     """Open the six tables under `root`; optionally register them as temp views."""
-    frames = {name: read_table(spark, root, name, check=check) for name in S.TABLE_ORDER}
+    locations = table_locations(spark, root)
+    frames = {name: read_table(spark, root, name, check=check, locations=locations) for name in S.TABLE_ORDER}
     if register:
         for name, df in frames.items():
             df.createOrReplaceTempView(name)
@@ -109,6 +123,18 @@ def table_counts(wh: Warehouse) -> DataFrame:
     return out
 
 
+FEED_SCHEMA = "file_name string, line_number bigint, line string"
+
+
+def read_feed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The raw lines of a transaction delivery (`<root>/feed_lines.parquet`)."""
+    path = table_path(root, "feed_lines")
+    stored = [(f.name, f.dataType.simpleString()) for f in spark.read.parquet(path).schema.fields]
+    if stored != [("file_name", "string"), ("line_number", "bigint"), ("line", "string")]:
+        raise SchemaMismatch(f"feed_lines: stored columns {stored} differ from declared {FEED_SCHEMA}")
+    return spark.read.schema(FEED_SCHEMA).parquet(path)
+
+
 def open_warehouse_job(spark: SparkSession, root: str) -> DataFrame:
     """Open and register the six tables, reporting each table's row count."""
     return table_counts(open_warehouse(spark, root))
