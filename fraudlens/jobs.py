@@ -23,7 +23,9 @@ from fraudlens.plans import (
     trends,
 )
 from fraudlens import warehouse
+from fraudlens.schema import FACT_SCHEMA
 from fraudlens.sources import csv_load, feed
+from fraudlens.streaming import monitors
 
 
 def _wh(spark: SparkSession, root: str):
@@ -265,3 +267,41 @@ def create_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Check the given tables' schemas, then create the six tables empty under the shared folder."""
     warehouse.open_warehouse(spark, root, register=False)
     return csv_load.create_warehouse(spark, warehouse.scratch_path(spark, "warehouse"))
+
+
+# --- streams: each run reads the table as a file stream to the end, then reports
+def _stream_dirs(spark: SparkSession, label: str) -> tuple[str, str]:
+    out = warehouse.scratch_path(spark, label)
+    return out, f"{out}/_checkpoint"
+
+
+def stream_hourly_exposure(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "stream-hourly")
+    monitors.hourly_exposure_stream(monitors.stream_table(spark, root, "fact_transactions", FACT_SCHEMA), out, ckpt)
+    return monitors.hourly_exposure_current(spark, out)
+
+
+def stream_velocity_pairs(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "stream-velocity")
+    monitors.history_stream(monitors.stream_table(spark, root, "fact_transactions", FACT_SCHEMA), out, ckpt)
+    return monitors.velocity_alerts(monitors.history(spark, out))
+
+
+def stream_burst_sessions(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "stream-bursts")
+    monitors.history_stream(monitors.stream_table(spark, root, "fact_transactions", FACT_SCHEMA), out, ckpt)
+    return monitors.burst_sessions(monitors.history(spark, out))
+
+
+def stream_watchlist_refresh(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    out, ckpt = _stream_dirs(spark, "stream-watchlist")
+    monitors.watchlist_stream(monitors.stream_table(spark, root, "fact_transactions", FACT_SCHEMA), wh, out, ckpt)
+    return monitors.watchlist_current(spark, out, wh)
+
+
+def stream_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "stream-feed")
+    warehouse.read_feed_lines(spark, root)
+    monitors.feed_ingest_stream(monitors.stream_table(spark, root, "feed_lines", warehouse.FEED_SCHEMA), out, ckpt)
+    return monitors.ingested_rows(spark, out)

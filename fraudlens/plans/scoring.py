@@ -25,25 +25,27 @@ CUSTOMER_RISK_SIGNALS = (
 )
 
 
-def customer_risk_signals(wh: Warehouse, card: Scorecard = DEFAULT_SCORECARD) -> DataFrame:
-    """Off-hours share, late-to-early spend multiplier, shell-merchant and high-risk-country shares.
-
-    The multiplier is the ratio of the two zero-filled means (a row outside a period
-    counts as 0 for that period, a NULL amount is left out), for customers with at least
-    `min_period_rows` rows dated on each side of the cutoff. The NULL customer key has
-    no multiplier, shell or high-risk share.
-    """
-    rows = enrich(
-        wh.fact.select("customer_key", "merchant_key", "location_key", "transaction_date", "amount_usd", "is_off_hours"),
+def signal_rows(fact: DataFrame, wh: Warehouse) -> DataFrame:
+    """Fact rows with the merchant's shell flag and the location's high-risk flag attached."""
+    return enrich(
+        fact.select("customer_key", "merchant_key", "location_key", "transaction_date", "amount_usd", "is_off_hours"),
         wh,
         merchant={"_shell": "is_shell_merchant"},
         location={"_high_risk": "is_high_risk_country"},
     )
+
+
+def signal_parts(rows: DataFrame, card: Scorecard = DEFAULT_SCORECARD) -> DataFrame:
+    """Per customer_key: the sums and counts the signals are made of.
+
+    Every column is a sum or a count, so parts computed over separate slices of the
+    fact (for example, micro-batches of a stream) merge by summing them again.
+    """
     d, amt = F.col("transaction_date"), F.col("amount_usd")
     early = d < F.lit(card.cutoff)
     late = d >= F.lit(card.cutoff)
-    g = rows.groupBy("customer_key").agg(
-        F.count(F.lit(1)).alias("total_txns"),
+    return rows.groupBy("customer_key").agg(
+        F.count(F.lit(1)).alias("_n"),
         F.sum("is_off_hours").alias("_off"),
         F.sum("_shell").alias("_shell"),
         F.sum("_high_risk").alias("_high_risk"),
@@ -54,7 +56,26 @@ def customer_risk_signals(wh: Warehouse, card: Scorecard = DEFAULT_SCORECARD) ->
         F.count_if(early & amt.isNull()).alias("_early_null"),
         F.count_if(late & amt.isNull()).alias("_late_null"),
     )
-    n = F.col("total_txns")
+
+
+PART_COLUMNS = ["_n", "_off", "_shell", "_high_risk", "_early_rows", "_late_rows", "_early_sum", "_late_sum",
+                "_early_null", "_late_null"]
+
+
+def merge_parts(parts: DataFrame) -> DataFrame:
+    """Sum signal parts of the same customer_key (NULL key included)."""
+    return parts.groupBy("customer_key").agg(*[F.sum(c).alias(c) for c in PART_COLUMNS])
+
+
+def signals_from_parts(parts: DataFrame, card: Scorecard = DEFAULT_SCORECARD) -> DataFrame:
+    """The four signals from merged parts.
+
+    The multiplier is the ratio of the two zero-filled means (a row outside a period
+    counts as 0 for that period, a NULL amount is left out), for customers with at least
+    `min_period_rows` rows dated on each side of the cutoff. The NULL customer key has
+    no multiplier, shell or high-risk share.
+    """
+    n = F.col("_n")
     known = F.col("customer_key").isNotNull()
     eligible = known & (F.col("_early_rows") >= card.min_period_rows) & (F.col("_late_rows") >= card.min_period_rows)
     # L / E = (late_sum / late_count) / (early_sum / early_count), with each count the
@@ -64,8 +85,9 @@ def customer_risk_signals(wh: Warehouse, card: Scorecard = DEFAULT_SCORECARD) ->
     multiplier = ratio2(
         F.col("_late_sum") * early_count, F.col("_early_sum") * late_count, num_scale=2, den_scale=2
     )
-    g = g.withColumns(
+    g = parts.withColumns(
         {
+            "total_txns": n,
             "off_hours_pct": pct2("_off", n),
             "spend_multiplier": F.when(eligible, multiplier),
             "shell_rate_pct": F.when(known, pct2("_shell", n)),
@@ -75,6 +97,11 @@ def customer_risk_signals(wh: Warehouse, card: Scorecard = DEFAULT_SCORECARD) ->
     return conform(g, CUSTOMER_RISK_SIGNALS)
 
 
+def customer_risk_signals(wh: Warehouse, card: Scorecard = DEFAULT_SCORECARD) -> DataFrame:
+    """Off-hours share, late-to-early spend multiplier, shell-merchant and high-risk-country shares."""
+    return signals_from_parts(signal_parts(signal_rows(wh.fact, wh), card), card)
+
+
 def band_points(signal: Signal) -> Column:
     c = F.col(signal.column)
     rules = [] if signal.when_null is None else [(c.isNull(), signal.when_null)]
@@ -105,7 +132,11 @@ def score(signals: DataFrame, card: Scorecard = DEFAULT_SCORECARD) -> DataFrame:
 
 def customer_watchlist(wh: Warehouse, card: Scorecard = DEFAULT_SCORECARD) -> DataFrame:
     """Score every transacting customer from 4 to 100, with tier and percentile."""
-    signals = customer_risk_signals(wh, card)
+    return watchlist_from_signals(customer_risk_signals(wh, card), wh, card)
+
+
+def watchlist_from_signals(signals: DataFrame, wh: Warehouse, card: Scorecard = DEFAULT_SCORECARD) -> DataFrame:
+    """Name, score, tier and rank customers from their four signals."""
     named = enrich(
         signals,
         wh,

@@ -82,7 +82,9 @@ def parse_lines(
     first column (in declared order) whose field is invalid.
     """
     n = len(columns)
-    raw = lines.withColumn("_fields", split_fields(F.col(line_col)))
+    # The split is produced by a one-row generator, so filters on validity stay above
+    # it and each line is split once, instead of once per field in every predicate.
+    raw = lines.select("*", F.inline(F.array(F.struct(split_fields(F.col(line_col)).alias("_fields")))))
     raw = raw.withColumn("_field_count", F.size("_fields"))
     texts = {f"_t_{name}": field_value(F.get(F.col("_fields"), i)) for i, (name, _, _) in enumerate(columns)}
     raw = raw.withColumns(texts)

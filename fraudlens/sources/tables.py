@@ -21,14 +21,14 @@ from pyspark.sql.types import StringType, StructField, StructType
 _MANIFEST_SCHEMA = StructType([StructField("table_name", StringType()), StructField("path", StringType())])
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def _committed_sequences(spark: SparkSession, root: str) -> list[str]:
-    fs, base = _fs(spark, f"{root.rstrip('/')}/_manifests")
+    fs, base = filesystem(spark, f"{root.rstrip('/')}/_manifests")
     if not fs.exists(base):
         return []
     jvm = spark.sparkContext._jvm
@@ -71,6 +71,6 @@ def publish(spark: SparkSession, root: str, frames: dict[str, DataFrame]) -> dic
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a scratch folder this run created (never a table, an input or a setting)."""
-    fs, p = _fs(spark, path)
+    fs, p = filesystem(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
