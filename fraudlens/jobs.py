@@ -18,6 +18,7 @@ from fraudlens.plans import (
     executive,
     investigation,
     merchant,
+    model,
     profiles,
     scoring,
     trends,
@@ -305,3 +306,16 @@ def stream_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
     warehouse.read_feed_lines(spark, root)
     monitors.feed_ingest_stream(monitors.stream_table(spark, root, "feed_lines", warehouse.FEED_SCHEMA), out, ckpt)
     return monitors.ingested_rows(spark, out)
+
+
+# --- sketches and model
+def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return model.approx_amount_quantiles(_wh(spark, root))
+
+
+def approx_merchant_reach(spark: SparkSession, root: str) -> DataFrame:
+    return model.approx_merchant_reach(_wh(spark, root))
+
+
+def flag_score_model(spark: SparkSession, root: str) -> DataFrame:
+    return model.flag_score_model(_wh(spark, root))
