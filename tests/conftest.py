@@ -103,3 +103,40 @@ def assert_same_rows(spark_df, duck_con, sql: str, ordered_by: int | None = None
         extra = [r for r in g if r not in w][:5]
         raise AssertionError(f"rows differ; expected but missing {missing}; unexpected {extra}")
     return len(got)
+
+
+def make_warehouse(spark, fact=(), customers=(), accounts=(), merchants=(), locations=(), dates=()):
+    """A warehouse of made-up rows; each row is a dict of the columns it sets, the rest NULL."""
+    from fraudlens.warehouse import Warehouse
+
+    def frame(table, rows):
+        st = S.table_schema(table)
+        data = [tuple(r.get(f.name) for f in st.fields) for r in rows]
+        return spark.createDataFrame(data, st)
+
+    return Warehouse(
+        fact=frame("fact_transactions", fact),
+        customer=frame("dim_customer", customers),
+        account=frame("dim_account", accounts),
+        merchant=frame("dim_merchant", merchants),
+        location=frame("dim_location", locations),
+        date=frame("dim_date", dates),
+    )
+
+
+def txn(key, customer=1, when="2024-03-01 10:00:00", amount="10.00", **extra):
+    """A made-up fact row; `when` is a wall-clock timestamp string or None."""
+    ts = dt.datetime.fromisoformat(when) if when else None
+    row = {
+        "transaction_key": key,
+        "transaction_id": f"TXN{key:013d}",
+        "customer_key": customer,
+        "transaction_datetime": ts,
+        "transaction_date": ts.date() if ts else None,
+        "transaction_hour": ts.hour if ts else None,
+        "amount_usd": decimal.Decimal(amount) if amount is not None else None,
+        "is_flagged": 0,
+        "is_off_hours": 0,
+    }
+    row.update(extra)
+    return row
