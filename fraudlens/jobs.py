@@ -22,6 +22,7 @@ from fraudlens.plans import (
     profiles,
     scoring,
     trends,
+    wide,
 )
 from fraudlens import warehouse
 from fraudlens.schema import FACT_SCHEMA
@@ -319,3 +320,9 @@ def approx_merchant_reach(spark: SparkSession, root: str) -> DataFrame:
 
 def flag_score_model(spark: SparkSession, root: str) -> DataFrame:
     return model.flag_score_model(_wh(spark, root))
+
+
+def enrich_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Write the wide transaction table under the shared folder and return it."""
+    dest = warehouse.scratch_path(spark, "wide") + "/enriched_transactions.parquet"
+    return wide.write_enriched_transactions(_wh(spark, root), dest)
