@@ -25,6 +25,7 @@ from fraudlens.plans import (
     wide,
 )
 from fraudlens import warehouse
+from fraudlens import schema as S
 from fraudlens.schema import FACT_SCHEMA
 from fraudlens.sources import csv_load, feed
 from fraudlens.streaming import monitors
@@ -246,7 +247,7 @@ def customer_risk_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_investigation(spark: SparkSession, root: str) -> DataFrame:
-    return investigation.run_investigation(_wh(spark, root))
+    return investigation.run_investigation(warehouse.open_warehouse(spark, root, register=True))
 
 
 def open_warehouse(spark: SparkSession, root: str) -> DataFrame:
@@ -267,7 +268,9 @@ def feed_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def create_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Check the given tables' schemas, then create the six tables empty under the shared folder."""
-    warehouse.open_warehouse(spark, root, register=False)
+    wh = warehouse.open_warehouse(spark, root)
+    for name in S.TABLE_ORDER:
+        wh.table(name)
     return csv_load.create_warehouse(spark, warehouse.scratch_path(spark, "warehouse"))
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import os
 import tempfile
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,30 +27,59 @@ class SchemaMismatch(ValueError):
     """A stored table does not have the declared columns and types."""
 
 
-@dataclass(frozen=True)
+_ATTRS = {
+    "fact": "fact_transactions",
+    "customer": "dim_customer",
+    "account": "dim_account",
+    "merchant": "dim_merchant",
+    "location": "dim_location",
+    "date": "dim_date",
+}
+
+
 class Warehouse:
-    """The six warehouse tables as DataFrames."""
+    """The six warehouse tables as DataFrames.
+
+    Tables can be given directly, or read on first use by `loader`, so a job reads
+    (and schema-checks) only the tables it touches.
+    """
 
-    fact: DataFrame
-    customer: DataFrame
-    account: DataFrame
-    merchant: DataFrame
-    location: DataFrame
-    date: DataFrame
+    def __init__(
+        self,
+        fact: DataFrame | None = None,
+        customer: DataFrame | None = None,
+        account: DataFrame | None = None,
+        merchant: DataFrame | None = None,
+        location: DataFrame | None = None,
+        date: DataFrame | None = None,
+        loader: Callable[[str], DataFrame] | None = None,
+        spark: SparkSession | None = None,
+    ):
+        given = {"fact": fact, "customer": customer, "account": account, "merchant": merchant,
+                 "location": location, "date": date}
+        self._frames = {_ATTRS[k]: v for k, v in given.items() if v is not None}
+        self._loader = loader
+        self._spark = spark
 
     def table(self, name: str) -> DataFrame:
-        return {
-            "fact_transactions": self.fact,
-            "dim_customer": self.customer,
-            "dim_account": self.account,
-            "dim_merchant": self.merchant,
-            "dim_location": self.location,
-            "dim_date": self.date,
-        }[name]
+        if name not in self._frames:
+            if self._loader is None:
+                raise KeyError(f"warehouse has no table {name}")
+            self._frames[name] = self._loader(name)
+        return self._frames[name]
+
+    fact = property(lambda self: self.table("fact_transactions"))
+    customer = property(lambda self: self.table("dim_customer"))
+    account = property(lambda self: self.table("dim_account"))
+    merchant = property(lambda self: self.table("dim_merchant"))
+    location = property(lambda self: self.table("dim_location"))
+    date = property(lambda self: self.table("dim_date"))
 
     @property
     def spark(self) -> SparkSession:
-        return self.fact.sparkSession
+        if self._spark is not None:
+            return self._spark
+        return next(iter(self._frames.values())).sparkSession
 
 
 def table_path(root: str, name: str) -> str:
@@ -91,22 +120,20 @@ def read_table(
 
 
 def open_warehouse(
-    spark: SparkSession, root: str, register: bool = True, check: bool = True
+    spark: SparkSession, root: str, register: bool = False, check: bool = True
 ) -> Warehouse:
-    """Open the six tables under `root`; optionally register them as temp views."""
+    """Open the six tables under `root`.
+
+    Each table is read with its declared schema when first used, after its stored schema
+    is checked. With `register`, all six are read and checked now and registered as temp
+    views under their own names, for SQL in the same session.
+    """
     locations = table_locations(spark, root)
-    frames = {name: read_table(spark, root, name, check=check, locations=locations) for name in S.TABLE_ORDER}
+    wh = Warehouse(loader=lambda name: read_table(spark, root, name, check=check, locations=locations), spark=spark)
     if register:
-        for name, df in frames.items():
-            df.createOrReplaceTempView(name)
-    return Warehouse(
-        fact=frames["fact_transactions"],
-        customer=frames["dim_customer"],
-        account=frames["dim_account"],
-        merchant=frames["dim_merchant"],
-        location=frames["dim_location"],
-        date=frames["dim_date"],
-    )
+        for name in S.TABLE_ORDER:
+            wh.table(name).createOrReplaceTempView(name)
+    return wh
 
 
 def table_counts(wh: Warehouse) -> DataFrame:
@@ -137,7 +164,7 @@ def read_feed_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def open_warehouse_job(spark: SparkSession, root: str) -> DataFrame:
     """Open and register the six tables, reporting each table's row count."""
-    return table_counts(open_warehouse(spark, root))
+    return table_counts(open_warehouse(spark, root, register=True))
 
 
 # --------------------------------------------------------------------------- shared folder
