@@ -23,8 +23,22 @@ def parsed_feed(feed_lines: DataFrame) -> DataFrame:
 
 def feed_rejects(feed_lines: DataFrame) -> DataFrame:
     """One row per invalid data line: file, line number, fields found, first bad column."""
-    bad = parsed_feed(feed_lines).where(~F.col("_valid"))
-    return bad.select(
+    return reject_rows(parsed_feed(feed_lines))
+
+
+def bad_files(parsed: DataFrame) -> DataFrame:
+    """Names of files with at least one invalid data line (one row per file)."""
+    return parsed.where(~F.col("_valid")).select("file_name").distinct()
+
+
+def clean_rows(parsed: DataFrame) -> DataFrame:
+    """Typed rows of the files in `parsed` whose data lines are all valid."""
+    clean = parsed.join(bad_files(parsed), on="file_name", how="left_anti")
+    return clean.select(*S.FACT_NAMES)
+
+
+def reject_rows(parsed: DataFrame) -> DataFrame:
+    return parsed.where(~F.col("_valid")).select(
         "file_name",
         "line_number",
         F.col("_field_count").cast("int").alias("field_count"),
@@ -32,18 +46,20 @@ def feed_rejects(feed_lines: DataFrame) -> DataFrame:
     )
 
 
-def bad_files(parsed: DataFrame) -> DataFrame:
-    return parsed.where(~F.col("_valid")).select("file_name").distinct()
-
-
 def load_transaction_feed(feed_lines: DataFrame) -> DataFrame:
     """Typed fact rows of every file whose data lines are all valid (repeated lines kept)."""
-    parsed = parsed_feed(feed_lines)
-    clean = parsed.join(bad_files(parsed), on="file_name", how="left_anti")
-    return clean.select(*S.FACT_NAMES)
+    return clean_rows(parsed_feed(feed_lines))
 
 
 def write_transaction_feed(feed_lines: DataFrame, dest: str) -> DataFrame:
-    """Write the loaded rows to `dest` (a new Parquet folder) and return them read back."""
-    load_transaction_feed(feed_lines).write.mode("errorifexists").parquet(dest)
+    """Write the loaded rows to `dest` (a new Parquet folder) and return them read back.
+
+    The lines are parsed once and kept while the bad files are found and the clean rows
+    written.
+    """
+    parsed = parsed_feed(feed_lines).persist()
+    try:
+        clean_rows(parsed).write.mode("errorifexists").parquet(dest)
+    finally:
+        parsed.unpersist()
     return feed_lines.sparkSession.read.schema(S.FACT_SCHEMA).parquet(dest)

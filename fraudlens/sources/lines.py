@@ -31,8 +31,26 @@ _FLAG_COLUMNS = {"is_flagged", "is_off_hours", "is_shell_merchant", "is_high_ris
 
 
 def split_fields(line: Column) -> Column:
-    """Raw fields of a line (quotes still on), trailing carriage return dropped."""
-    return F.split(F.regexp_replace(line, "\r$", ""), _OUTSIDE_QUOTES, -1)
+    """Raw fields of a line (quotes still on), trailing carriage return dropped.
+
+    Lines without a double quote are split on every comma; only quoted lines need the
+    quote-aware pattern.
+    """
+    text = F.regexp_replace(line, "\r$", "")
+    return F.when(text.contains('"'), F.split(text, _OUTSIDE_QUOTES, -1)).otherwise(F.split(text, ",", -1))
+
+
+def spread_for_parsing(lines: DataFrame) -> DataFrame:
+    """Spread lines over the cluster's cores when they arrive in fewer partitions.
+
+    Parsing is CPU-bound; an input held in a few large blocks (one Parquet row group,
+    one CSV file) would otherwise be parsed by a few tasks.
+    """
+    spark = lines.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
 
 
 def field_value(raw: Column) -> Column:
@@ -82,6 +100,7 @@ def parse_lines(
     first column (in declared order) whose field is invalid.
     """
     n = len(columns)
+    lines = spread_for_parsing(lines)
     # The split is produced by a one-row generator, so filters on validity stay above
     # it and each line is split once, instead of once per field in every predicate.
     raw = lines.select("*", F.inline(F.array(F.struct(split_fields(F.col(line_col)).alias("_fields")))))

@@ -85,6 +85,16 @@ def run_batches(
             return
         ledger.commit(batch_id, outputs(batch))
 
+    return run_handler(stream, handle, checkpoint, until_caught_up)
+
+
+def run_handler(
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    until_caught_up: bool = True,
+):
+    """Start `stream` with a `foreachBatch` handler and a checkpoint location."""
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if until_caught_up:
         query = writer.trigger(availableNow=True).start()

@@ -29,7 +29,7 @@ from fraudlens.plans import scoring
 from fraudlens.plans._output import conform
 from fraudlens.sources import feed
 from fraudlens.sources.tables import filesystem, table_locations
-from fraudlens.streaming.ledger import BatchLedger, run_batches
+from fraudlens.streaming.ledger import BatchLedger, run_batches, run_handler
 from fraudlens.warehouse import FEED_SCHEMA, Warehouse, table_path
 
 
@@ -190,20 +190,23 @@ def watchlist_current(spark: SparkSession, out: str, wh: Warehouse, card: Scorec
 _REJECTS = "file_name string, line_number bigint, field_count int, bad_column string"
 
 
-def feed_outputs(batch: DataFrame) -> dict[str, DataFrame]:
-    """A batch of delivery lines (whole files): clean files' rows and bad files' reject lines."""
-    parsed = feed.parsed_feed(batch)
-    bad = feed.bad_files(parsed)
-    clean = parsed.join(bad, on="file_name", how="left_anti").select(*S.FACT_NAMES)
-    rejects = parsed.where(~F.col("_valid")).select(
-        "file_name", "line_number", F.col("_field_count").cast("int").alias("field_count"),
-        F.col("_bad_column").alias("bad_column"),
-    )
-    return {"rows": clean, "quarantine": rejects}
+def feed_ingest_stream(stream: DataFrame, out: str, checkpoint: str, until_caught_up: bool = True):
+    """Per batch of delivery lines (whole files): commit clean files' rows and bad files' reject lines.
 
+    The batch is parsed once and kept while both outputs are written.
+    """
+    ledger = BatchLedger(stream.sparkSession, out)
 
-def feed_ingest_stream(stream: DataFrame, out: str, checkpoint: str, until_caught_up: bool = True):
-    return run_batches(stream, BatchLedger(stream.sparkSession, out), feed_outputs, checkpoint, until_caught_up)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if ledger.committed(batch_id):
+            return
+        parsed = feed.parsed_feed(batch).persist()
+        try:
+            ledger.commit(batch_id, {"rows": feed.clean_rows(parsed), "quarantine": feed.reject_rows(parsed)})
+        finally:
+            parsed.unpersist()
+
+    return run_handler(stream, handle, checkpoint, until_caught_up)
 
 
 def ingested_rows(spark: SparkSession, out: str) -> DataFrame:
