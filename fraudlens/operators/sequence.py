@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -191,12 +192,14 @@ def global_rank(
 
     The distinct values are counted (a histogram whose size is bounded by the number
     of distinct values, not rows), cumulative counts are taken over the histogram and
-    joined back on the value.
+    joined back on the value. The input is read twice (for the histogram and for the
+    rows), so it is kept in memory and on disk rather than computed twice.
 
     - `rank_desc`: 1 + rows with a larger value (NULL largest when `nulls_high`).
     - `percent_rank_asc`: 100 * rows with a smaller value / (rows - 1), rounded to 2
       places; 0 for a single row.
     """
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     hist = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     if kind == "rank_desc":
         order = F.col(value).desc_nulls_first() if nulls_high else F.col(value).desc_nulls_last()
