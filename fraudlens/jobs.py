@@ -129,7 +129,11 @@ def customer_watchlist(spark: SparkSession, root: str) -> DataFrame:
 
 
 def risk_tier_summary(spark: SparkSession, root: str) -> DataFrame:
-    return scoring.risk_tier_summary(scoring.customer_watchlist(_wh(spark, root)))
+    """Keep the watchlist (checkpointed), summarise its tiers from it, then release it."""
+    kept = warehouse.materialize(scoring.customer_watchlist(_wh(spark, root)), "temp_customer_watchlist")
+    summary = scoring.risk_tier_summary(kept)
+    warehouse.release(spark, "temp_customer_watchlist")
+    return summary
 
 
 # --- exposure and actions
@@ -150,7 +154,12 @@ def account_actions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def executive_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return executive.executive_kpis(_wh(spark, root))
+    """Keep the fraud summary (checkpointed), format the KPIs from it, then release it."""
+    wh = _wh(spark, root)
+    kept = warehouse.materialize(executive.fraud_summary(wh), "temp_fraud_summary")
+    kpis = executive.executive_kpis(wh, kept)
+    warehouse.release(spark, "temp_fraud_summary")
+    return kpis
 
 
 # --- audits
