@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fraudlens import schema as S
-from fraudlens.sources.tables import table_locations
+from fraudlens.sources.tables import filesystem, table_locations
 
 
 class SchemaMismatch(ValueError):
@@ -115,10 +115,33 @@ def read_table(
         locations = table_locations(spark, root)
     path = locations.get(name, table_path(root, name))
     if check:
-        check_schema(spark.read.parquet(path).schema, name)
+        stamp = _file_stamp(spark, path, immutable=name in locations)
+        if stamp is None or _CHECKED.get((name, path)) != stamp:
+            check_schema(spark.read.parquet(path).schema, name)
+            if stamp is not None:
+                _CHECKED[(name, path)] = stamp
     return spark.read.schema(S.table_schema(name)).parquet(path)
 
 
+# Stored schemas already checked in this process: (table, path) -> file stamp.
+_CHECKED: dict[tuple[str, str], tuple] = {}
+
+
+def _file_stamp(spark: SparkSession, path: str, immutable: bool) -> tuple | None:
+    """What identifies a table's stored version: its path when it is a published (never
+    rewritten) version, else a single file's length and modification time. None when the
+    version cannot be told cheaply (a folder that may change), so it is checked again."""
+    if immutable:
+        return ("published",)
+    fs, p = filesystem(spark, path)
+    if not fs.exists(p):
+        return None
+    status = fs.getFileStatus(p)
+    if not status.isFile():
+        return None
+    return (status.getLen(), status.getModificationTime())
+
+
 def open_warehouse(
     spark: SparkSession, root: str, register: bool = False, check: bool = True
 ) -> Warehouse:

@@ -155,3 +155,15 @@ def test_feed_rejects_name_exactly_the_left_out_files(spark):
     kept = data_lines.where(~F.col("file_name").isin(*rejected))
     assert feed.load_transaction_feed(lines).count() == kept.count()
     assert feed.parsed_feed(kept).where(~F.col("_valid")).count() == 0
+
+
+def test_stored_schema_must_match_declared(spark):
+    from fraudlens.warehouse import SchemaMismatch
+
+    root = tempfile.mkdtemp(prefix="fl-test-schema-")
+    wrong = spark.createDataFrame([(1, "A", 2.5)], "location_key bigint, country string, is_high_risk_country double")
+    wrong.write.parquet(f"{root}/dim_location.parquet")
+    with pytest.raises(SchemaMismatch):
+        open_warehouse(spark, root).location
+    right = open_warehouse(spark, sf_dir("0.001")).location
+    assert [f.name for f in right.schema.fields] == S.column_names("dim_location")
