@@ -1,7 +1,7 @@
 """The analyses of the investigation, each a function from the warehouse to a DataFrame.
 
-Some analyses have a reference query in DuckDB SQL beside them (`<name>.sql`), an
-independent statement of the same result used to test the Spark plan.
+Most analyses have a DuckDB statement of the same result beside them (`<name>.sql`),
+written independently as plain row-level SQL and used to test the Spark plan.
 """
 
 from __future__ import annotations
@@ -9,10 +9,10 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
-    """The DuckDB reference query for an analysis, over tables registered under their names."""
+def check_sql(name: str) -> str:
+    """The DuckDB check query of an analysis, over tables registered under their names."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
+def check_sql_names() -> list[str]:
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))

@@ -1,4 +1,4 @@
--- Reference query in DuckDB SQL. Rounded figures use integer hundredths:
+-- The same result in DuckDB SQL, as an independent check. Rounded figures use integer hundredths:
 -- sign(a) * sign(b) * ((2|a| + |b|) // (2|b|)), half away from zero.
 -- Recommended action per customer-account pair with at least ten flagged rows.
 WITH pairs AS (

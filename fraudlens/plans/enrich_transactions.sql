@@ -1,4 +1,4 @@
--- Reference query in DuckDB SQL.
+-- The same result in DuckDB SQL, as an independent check.
 -- Every fact row with its customer, account, merchant, location and calendar attributes.
 SELECT f.*, c.full_name, c.country AS customer_country, c.kyc_status, c.customer_segment,
        a.account_type, a.account_status, m.merchant_name, m.merchant_category, m.is_shell_merchant,

@@ -24,9 +24,9 @@ def merchant_risk(wh: Warehouse, exact_rates: bool = False) -> DataFrame:
     """Profile and flagged-count rank of every merchant seen in the fact.
 
     Rows are grouped by the merchant dimension's own key, so NULL and unknown merchant
-    keys form one group with NULL merchant fields. By default the two rates are the
-    whole-number quotients of the investigation's original report (a flag rate of 0 or
-    100, a truncated off-hours percentage); `exact_rates` gives true rounded rates.
+    keys form one group with NULL merchant fields. By default the two rates are
+    whole-number quotients (a flag rate of 0 or 100, a truncated off-hours percentage),
+    comparable with earlier reports; `exact_rates` gives true rounded rates.
     """
     amt = F.col("amount_usd")
     rows = enrich(

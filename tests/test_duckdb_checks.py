@@ -1,4 +1,4 @@
-"""Every analysis with a DuckDB reference query returns exactly the reference rows.
+"""Every analysis with a DuckDB check query returns exactly the rows DuckDB computes.
 
 The comparison is on multisets of rows with exact decimals, on the sf0.01 warehouse and
 on the small odd warehouse (NULL keys, repeated rows, case and space variants).
@@ -11,11 +11,11 @@ import os
 import pytest
 
 from fraudlens import jobs
-from fraudlens.plans import reference_sql, reference_sql_names
+from fraudlens.plans import check_sql, check_sql_names
 
 from tests.conftest import assert_same_rows, data_root, duck_over, sf_dir
 
-NAMES = reference_sql_names()
+NAMES = check_sql_names()
 
 
 @pytest.fixture(scope="module")
@@ -33,13 +33,13 @@ def _job(name):
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sf001(spark, duck_sf, name):
+def test_matches_duckdb_sf001(spark, duck_sf, name):
     df = _job(name)(spark, sf_dir("0.01"))
-    n = assert_same_rows(df, duck_sf, reference_sql(name))
+    n = assert_same_rows(df, duck_sf, check_sql(name))
     assert n > 0
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_odd(spark, duck_odd_root, name):
+def test_matches_duckdb_odd(spark, duck_odd_root, name):
     df = _job(name)(spark, os.path.join(data_root(), "odd"))
-    assert_same_rows(df, duck_odd_root, reference_sql(name))
+    assert_same_rows(df, duck_odd_root, check_sql(name))
