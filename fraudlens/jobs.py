@@ -338,3 +338,7 @@ def enrich_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Write the wide transaction table under the shared folder and return it."""
     dest = warehouse.scratch_path(spark, "wide") + "/enriched_transactions.parquet"
     return wide.write_enriched_transactions(_wh(spark, root), dest)
+
+
+def velocity_windows(spark: SparkSession, root: str) -> DataFrame:
+    return anomaly.velocity_windows(_wh(spark, root))

@@ -218,3 +218,29 @@ def global_rank(
     ranks = ranks.withColumnRenamed(value, "_rank_value")
     joined = df.join(ranks, on=F.col(value).eqNullSafe(F.col("_rank_value")), how="left")
     return joined.drop("_rank_value")
+
+
+def trailing_window(
+    df: DataFrame,
+    entity: str,
+    ts: str,
+    window_seconds: int,
+    aggregates: dict[str, Column],
+) -> DataFrame:
+    """Aggregates over the same entity's rows in the `window_seconds` up to each row (inclusive).
+
+    Rows need a timestamp. Histories are cut into slices as wide as the window; each row
+    also joins the next slice as a context row, so a window over (entity, slice) sees
+    every row of a full trailing window without gathering an entity's history in one
+    task. Rows at the same instant are inside each other's windows.
+    """
+    keyed = _slice_keys(df, entity, ts, window_seconds).withColumn("_own", F.lit(True))
+    context = keyed.withColumns({"_sk": F.col("_sk") + 1, "_own": F.lit(False)})
+    both = keyed.unionByName(context)
+    w = (
+        Window.partitionBy("_ek", "_en", "_sk")
+        .orderBy(epoch_micros(ts))
+        .rangeBetween(-window_seconds * 1_000_000, 0)
+    )
+    out = both.withColumns({name: agg.over(w) for name, agg in aggregates.items()}).where(F.col("_own"))
+    return out.drop("_ek", "_en", "_sk", "_own")

@@ -40,3 +40,15 @@ def test_flagged_filter_reaches_the_scan(wh):
 def test_scans_read_only_needed_columns(wh):
     text = plan_of(baseline.channel_share(wh))
     assert "ReadSchema: struct<customer_key:bigint,channel:string,amount_usd:decimal(12,2)>" in text
+
+
+def test_customer_ordering_is_sliced(wh):
+    """Per-customer ordering partitions by (customer, time slice), never by customer alone."""
+    for df in (anomaly.transaction_gaps(wh), anomaly.velocity_windows(wh)):
+        text = plan_of(df)
+        assert "hashpartitioning(_ek" in text
+        for line in text.splitlines():
+            if "Exchange hashpartitioning(" in line and "_ek" in line and "_sk" not in line:
+                # only the small per-slice summary may be grouped by customer alone
+                assert "SortAggregate" not in line
+        assert "windowspecdefinition(_ek" in text and "_sk" in text
