@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import _parse_datatype_string
+from pyspark.sql.types import StructType
 
 
 def conform(df: DataFrame, ddl: str) -> DataFrame:
@@ -13,5 +13,5 @@ def conform(df: DataFrame, ddl: str) -> DataFrame:
     Casts only widen or restate types (a bigint count, a decimal(22,2) sum); values are
     never rounded here.
     """
-    st = _parse_datatype_string(ddl)
+    st = StructType.fromDDL(ddl)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in st.fields])

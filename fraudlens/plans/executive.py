@@ -106,19 +106,21 @@ ACCOUNT_ACTIONS = (
 )
 
 
-def account_pairs(wh: Warehouse, rules: ActionRules = DEFAULT_ACTIONS) -> DataFrame:
+def pair_totals(wh: Warehouse) -> DataFrame:
+    """Per (customer_key, account_key), NULLs their own pairs: rows, flagged rows and amount, last date."""
+    return wh.fact.groupBy("customer_key", "account_key").agg(
+        F.count(F.lit(1)).alias("total_transactions"),
+        F.sum("is_flagged").cast("bigint").alias("flagged_transactions"),
+        F.sum(flagged_amount()).alias("flagged_amount"),
+        F.count_if(F.col("is_flagged") == 1).alias("flagged_rows"),
+        F.max("transaction_date").alias("last_transaction_date"),
+    )
+
+
+def account_pairs(wh: Warehouse, rules: ActionRules = DEFAULT_ACTIONS, totals: DataFrame | None = None) -> DataFrame:
     """Per (customer_key, account_key) with at least `min_flagged` flagged rows: counts,
     rounded flag rate, flagged amount, last date and the recommended action."""
-    g = (
-        wh.fact.groupBy("customer_key", "account_key")
-        .agg(
-            F.count(F.lit(1)).alias("total_transactions"),
-            F.sum("is_flagged").cast("bigint").alias("flagged_transactions"),
-            F.sum(flagged_amount()).alias("flagged_amount"),
-            F.max("transaction_date").alias("last_transaction_date"),
-        )
-        .where(F.col("flagged_transactions") >= rules.min_flagged)
-    )
+    g = (totals if totals is not None else pair_totals(wh)).where(F.col("flagged_transactions") >= rules.min_flagged)
     g = g.withColumn("flagged_rate_pct", pct2("flagged_transactions", "total_transactions"))
     rate, amount = F.col("flagged_rate_pct"), F.col("flagged_amount")
     action = classify(

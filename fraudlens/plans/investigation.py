@@ -129,9 +129,14 @@ def customer_risk_profile(wh: Warehouse, watchlist: DataFrame | None = None) ->
         "customer_key", F.col("total_transactions").alias("rapid_pairs")
     )
     spread = high_risk_country_spread(wh).select("customer_key", "high_risk_countries")
-    flags = _customer_flags(wh).select("customer_key", "flagged_transactions", "flagged_volume")
+    # Flag totals per customer and the account actions share one aggregation per pair.
+    totals = executive.pair_totals(wh)
+    flags = totals.groupBy("customer_key").agg(
+        F.sum("flagged_transactions").alias("flagged_transactions"),
+        F.coalesce(F.sum("flagged_amount"), zero_money()).alias("flagged_volume"),
+    )
     rules = DEFAULT_ACTIONS
-    actions = executive.account_pairs(wh, rules).groupBy("customer_key").agg(
+    actions = executive.account_pairs(wh, rules, totals).groupBy("customer_key").agg(
         F.count_if(F.col("recommended_actions") == rules.freeze_label).alias("freeze_accounts"),
         F.count_if(F.col("recommended_actions") == rules.escalate_label).alias("escalate_accounts"),
     )
