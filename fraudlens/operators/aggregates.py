@@ -5,17 +5,18 @@ are already aggregated to a bounded number of groups (channels, statuses, tiers,
 countries). The total is a window over those grouped rows, so the upstream plan is
 computed once; raw fact rows never pass through it.
 
-`flag_measures` are the conditional aggregates of a flag profile (flagged count, rate
-and value); they are plain aggregate expressions, so they combine with any other
-aggregates in a single map-side-combined groupBy.
+`flag_profile` is the flagged count, rate, value and value share per group, in one
+map-side-combined groupBy together with any other aggregates the caller adds.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudlens.functions.numeric import pct2
+from fraudlens.functions.numeric import mean2, pct2
 
 
 def zero_money() -> Column:
@@ -41,22 +42,34 @@ def flagged_amount(flag: str = "is_flagged", amount: str = "amount_usd") -> Colu
     return F.when(F.col(flag) == 1, F.col(amount))
 
 
-def flag_measures(
+def flag_profile(
+    df: DataFrame,
+    by: Sequence[str] = (),
     flag: str = "is_flagged",
     amount: str = "amount_usd",
     zero_fill: bool = True,
-) -> dict[str, Column]:
-    """Aggregates: rows, flagged count, total and flagged volume.
+    extra: Sequence[Column] = (),
+) -> DataFrame:
+    """Per group of `by` (or one row for no keys): rows, flagged count and rate, total and
+    flagged value, the flagged share of the group's value and the mean flagged amount.
 
-    With `zero_fill`, a group without flagged rows has a flagged volume of 0.00 instead
-    of NULL.
+    `flagged` is the sum of the flag, NULL when no flag value is present. With
+    `zero_fill`, a group without flagged rows has a flagged value of 0.00, else NULL.
+    `extra` aggregates are computed in the same pass.
     """
-    fv = F.sum(flagged_amount(flag, amount))
-    if zero_fill:
-        fv = F.coalesce(fv, zero_money())
-    return {
-        "transactions": F.count(F.lit(1)),
-        "flagged": F.sum(flag).cast("bigint"),
-        "total_volume": F.sum(amount),
-        "flagged_volume": fv,
-    }
+    fa = flagged_amount(flag, amount)
+    fv = F.coalesce(F.sum(fa), zero_money()) if zero_fill else F.sum(fa)
+    g = df.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.sum(flag).cast("bigint").alias("flagged"),
+        F.sum(amount).alias("total_volume"),
+        fv.alias("flagged_volume"),
+        mean2(F.sum(fa), F.count(fa)).alias("avg_flagged_amount"),
+        *extra,
+    )
+    return g.withColumns(
+        {
+            "flagged_pct": pct2("flagged", "transactions"),
+            "flagged_volume_pct": pct2("flagged_volume", "total_volume", part_scale=2, whole_scale=2),
+        }
+    )

@@ -12,18 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.config import CUTOFF, DEFAULT_BANDS, DEFAULT_SHIFT, HourBands, ShiftRules
-from fraudlens.functions.numeric import REPORT, mean2, pct2, ratio2, stddev2
+from fraudlens.functions.numeric import REPORT, mean2, pct2, ratio2
 from fraudlens.operators.enrich import enrich
 from fraudlens.operators.labels import classify, in_band
+from fraudlens.operators.periods import period_compare, period_features
 from fraudlens.plans._output import conform
 from fraudlens.warehouse import Warehouse
 
 
-def is_early(cutoff=CUTOFF) -> Column:
-    """True for rows dated before the cutoff; undated rows are late."""
-    return F.coalesce(F.col("transaction_date") < F.lit(cutoff), F.lit(False))
-
-
 def quotient_at_least(num: Column, den: Column, k: int) -> Column:
     """Whether num / den >= k, exactly; NULL when den is 0 or NULL."""
     return F.when(den > 0, num >= den * k).when(den < 0, num <= den * k)
@@ -50,27 +46,14 @@ def behavior_shift(
         wh,
         location={"country": "country"},
     )
-    early = is_early(rules.cutoff)
-    late = ~early
-    off = in_band("transaction_hour", bands.off_hours)
-    amt = F.col("amount_usd")
-    per = rows.groupBy("customer_key").agg(
-        F.count_if(early).alias("early_total_txn"),
-        F.count_if(late).alias("late_total_txn"),
-        mean2(F.sum(F.when(early, amt)), F.count(F.when(early, amt))).alias("early_avg_spend"),
-        mean2(F.sum(F.when(late, amt)), F.count(F.when(late, amt))).alias("late_avg_spend"),
-        F.count_if(early & off).alias("_early_off"),
-        F.count_if(late & off).alias("_late_off"),
-        F.count_distinct(F.when(early, F.col("country"))).alias("early_country"),
-        F.count_distinct(F.when(late, F.col("country"))).alias("late_country"),
-    ).where((F.col("early_total_txn") >= rules.min_rows) & (F.col("late_total_txn") >= rules.min_rows))
+    per = period_compare(
+        rows, "customer_key", "transaction_date", rules.cutoff, bands=bands, min_rows=rules.min_rows
+    )
     e_avg, l_avg = F.col("early_avg_spend"), F.col("late_avg_spend")
     per = per.withColumns(
         {
             "spend_multiplier": ratio2(l_avg, e_avg, num_scale=2, den_scale=2),
             "txn_difference": F.col("late_total_txn") - F.col("early_total_txn"),
-            "early_off_hours_pct": pct2("_early_off", "early_total_txn"),
-            "late_off_hours_pct": pct2("_late_off", "late_total_txn"),
         }
     )
     per = per.withColumn(
@@ -118,27 +101,8 @@ def customer_period_features(
         wh.fact.select("customer_key", "location_key", "transaction_date", "transaction_hour", "amount_usd"),
         wh,
         location={"country": "country"},
-    ).withColumn("period", F.when(is_early(cutoff), F.lit("early")).otherwise(F.lit("late")))
-    off = in_band("transaction_hour", bands.off_hours)
-    business = in_band("transaction_hour", bands.business)
-    other = ~F.coalesce(off | business, F.lit(False))
-    amt = F.col("amount_usd")
-    g = rows.groupBy("customer_key", "period").agg(
-        F.count(F.lit(1)).alias("total_txn"),
-        mean2(F.sum(amt), F.count(amt)).alias("avg_spend"),
-        stddev2(amt).alias("stddev_spend"),
-        F.count_if(off).alias("_off"),
-        F.count_if(business).alias("_business"),
-        F.count_if(other).alias("_other"),
-        F.count_distinct("country").alias("country_count"),
-    )
-    g = g.withColumns(
-        {
-            "off_hours_pct": pct2("_off", "total_txn"),
-            "business_hours_pct": pct2("_business", "total_txn"),
-            "other_hours_pct": pct2("_other", "total_txn"),
-        }
     )
+    g = period_features(rows, "customer_key", "transaction_date", cutoff, bands=bands)
     return conform(g, CUSTOMER_PERIOD_FEATURES)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.config import DEFAULT_ACTIONS, DEFAULT_KPIS, ActionRules, KpiLabels
 from fraudlens.functions.numeric import mean2, pct2, whole_dollars_text
-from fraudlens.operators.aggregates import flagged_amount, share_of_total
+from fraudlens.operators.aggregates import flag_profile, flagged_amount, share_of_total
 from fraudlens.operators.enrich import enrich
 from fraudlens.operators.labels import classify
 from fraudlens.operators.sequence import period_change
@@ -22,18 +22,11 @@ FRAUD_SUMMARY = (
 
 def fraud_summary(wh: Warehouse) -> DataFrame:
     """One row of portfolio fraud exposure; flagged figures are NULL when nothing is flagged."""
-    fa = flagged_amount()
-    g = wh.fact.agg(
-        F.count(F.lit(1)).alias("total_transaction"),
-        F.sum("is_flagged").cast("bigint").alias("flagged_txns"),
-        F.sum("amount_usd").alias("total_volume"),
-        F.sum(fa).alias("flagged_volume"),
-        mean2(F.sum(fa), F.count(fa)).alias("flagged_amount_avg"),
-    )
-    g = g.withColumns(
+    g = flag_profile(wh.fact, zero_fill=False).withColumnsRenamed(
         {
-            "flagged_pct": pct2("flagged_txns", "total_transaction"),
-            "flagged_volume_pct": pct2("flagged_volume", "total_volume", part_scale=2, whole_scale=2),
+            "transactions": "total_transaction",
+            "flagged": "flagged_txns",
+            "avg_flagged_amount": "flagged_amount_avg",
         }
     )
     return conform(g, FRAUD_SUMMARY)

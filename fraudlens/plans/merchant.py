@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlens.functions.numeric import REPORT, mean2, pct2
-from fraudlens.operators.aggregates import flagged_amount, share_of_total, zero_money
+from fraudlens.operators.aggregates import flag_profile, share_of_total
 from fraudlens.operators.enrich import enrich
 from fraudlens.operators.labels import yes_no
 from fraudlens.plans._output import conform
@@ -121,20 +121,13 @@ CHANNEL_RISK = (
 def channel_risk(wh: Warehouse) -> DataFrame:
     """Flagged count, rate and value per channel, and the flagged share of its own volume."""
     amt = F.col("amount_usd")
-    g = wh.fact.groupBy("channel").agg(
+    extra = [
         F.count_distinct("customer_key").alias("unique_customer"),
-        F.count(F.lit(1)).alias("total_transactions"),
-        F.sum("is_flagged").cast("bigint").alias("total_flagged"),
-        F.sum(amt).alias("total_volume"),
-        F.coalesce(F.sum(flagged_amount()), zero_money()).alias("flagged_volume"),
         mean2(F.sum(amt), F.count(amt)).alias("avg_volume"),
         F.sum("is_off_hours").cast("bigint").alias("off_hour_count"),
-    )
-    g = g.withColumns(
-        {
-            "flagged_pct": pct2("total_flagged", "total_transactions"),
-            "flagged_volume_pct": pct2("flagged_volume", "total_volume", part_scale=2, whole_scale=2),
-        }
+    ]
+    g = flag_profile(wh.fact, ["channel"], extra=extra).withColumnsRenamed(
+        {"transactions": "total_transactions", "flagged": "total_flagged"}
     )
     return conform(g.orderBy(F.col("flagged_volume").desc()), CHANNEL_RISK)
 
