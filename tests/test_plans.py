@@ -52,3 +52,25 @@ def test_customer_ordering_is_sliced(wh):
                 # only the small per-slice summary may be grouped by customer alone
                 assert "SortAggregate" not in line
         assert "windowspecdefinition(_ek" in text and "_sk" in text
+
+
+def test_investigation_runs_in_order_and_releases(spark):
+    from fraudlens.plans.investigation import run_investigation
+    from fraudlens.warehouse import open_warehouse
+
+    from tests.conftest import sf_dir
+
+    wh = open_warehouse(spark, sf_dir("0.001"), register=True)
+    steps = run_investigation(wh).orderBy("step").collect()
+    assert len(steps) == 22 and steps[0].analysis == "portfolio_stats" and steps[-1].analysis == "executive_kpis"
+    assert all(s.row_count > 0 for s in steps)
+    views = {t.name for t in spark.catalog.listTables()}
+    assert "temp_customer_watchlist" not in views and "temp_fraud_summary" not in views
+
+
+def test_command_line_lists_jobs(capsys):
+    from fraudlens.__main__ import main
+
+    assert main(["--list"]) == 0
+    names = capsys.readouterr().out.split()
+    assert "customer_watchlist" in names and "stream_feed_ingest" in names
