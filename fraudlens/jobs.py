@@ -342,3 +342,7 @@ def enrich_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 def velocity_windows(spark: SparkSession, root: str) -> DataFrame:
     return anomaly.velocity_windows(_wh(spark, root))
+
+
+def channel_switch_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return behaviour.channel_switch_alerts(_wh(spark, root))

@@ -8,7 +8,7 @@ aggregating per period and joining the two halves.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlens.config import CUTOFF, DEFAULT_BANDS, DEFAULT_SHIFT, HourBands, ShiftRules
@@ -150,3 +150,43 @@ def foreign_high_risk(
     )
     g = g.withColumn("off_hours_pct", pct2("off_hours_txn_count", "foreign_transaction_count"))
     return conform(g.orderBy(F.col("foreign_volume_usd").desc(), F.col("customer_key")), FOREIGN_HIGH_RISK)
+
+
+CHANNEL_SWITCH_ALERTS = (
+    "customer_key bigint, early_total_txn bigint, late_total_txn bigint, channel_shift_pct decimal(22,2), "
+    "late_new_channels bigint"
+)
+
+
+def channel_switch_alerts(wh: Warehouse, cutoff=CUTOFF, min_rows: int = 3) -> DataFrame:
+    """How far each customer's channel mix moved between the periods, a takeover signal.
+
+    channel_shift_pct is 100 times the total-variation distance between the early and
+    late channel shares, half the sum over channels of |early share - late share|: 0
+    for the same mix, 100 for disjoint channels. late_new_channels counts channels used
+    late but never early. Customers need `min_rows` rows in each period; channels are
+    compared as stored. The rows are counted per customer and channel first, so the
+    per-customer totals are a window over at most a few rows per customer.
+    """
+    early = F.coalesce(F.col("transaction_date") < F.lit(cutoff), F.lit(False))
+    per_channel = (
+        wh.fact.where(F.col("customer_key").isNotNull())
+        .groupBy("customer_key", "channel")
+        .agg(F.count_if(early).alias("_e"), F.count_if(~early).alias("_l"))
+    )
+    by_customer = Window.partitionBy("customer_key")
+    per_channel = per_channel.withColumns(
+        {"_early_total": F.sum("_e").over(by_customer), "_late_total": F.sum("_l").over(by_customer)}
+    )
+    # |e/E - l/L| = |e*L - l*E| / (E*L), summed exactly over the customer's channels.
+    g = per_channel.groupBy("customer_key").agg(
+        F.first("_early_total").alias("early_total_txn"),
+        F.first("_late_total").alias("late_total_txn"),
+        F.sum(F.abs(F.col("_e") * F.col("_late_total") - F.col("_l") * F.col("_early_total"))).alias("_gap"),
+        F.count_if((F.col("_e") == 0) & (F.col("_l") > 0)).alias("late_new_channels"),
+    ).where((F.col("early_total_txn") >= min_rows) & (F.col("late_total_txn") >= min_rows))
+    g = g.withColumn(
+        "channel_shift_pct", ratio2("_gap", F.col("early_total_txn") * F.col("late_total_txn") * 2, times=100)
+    )
+    order = [F.col("channel_shift_pct").desc(), F.col("customer_key")]
+    return conform(g.orderBy(*order), CHANNEL_SWITCH_ALERTS)
