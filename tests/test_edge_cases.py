@@ -205,3 +205,18 @@ def test_rounding_cases(spark):
     exposure = [txn(1, is_flagged=1, amount="1234.50")]
     kpis = dict(executive.executive_kpis(make_warehouse(spark, fact=exposure)).collect())
     assert kpis["TOTAL FRAUD EXPOSURE (USD)"] == "$1,235"
+
+
+def test_channel_shift_bounds(spark):
+    def rows(customer, early_channels, late_channels, start):
+        out = []
+        for i, ch in enumerate(early_channels):
+            out.append(txn(start + i, customer=customer, when=f"2024-02-{i + 1:02d} 10:00:00", channel=ch))
+        for i, ch in enumerate(late_channels):
+            out.append(txn(start + 50 + i, customer=customer, when=f"2024-06-{i + 1:02d} 10:00:00", channel=ch))
+        return out
+
+    fact = rows(1, ["POS"] * 3, ["POS"] * 4, 100) + rows(2, ["POS"] * 3, ["ATM", "Web Banking", "ATM"], 200)
+    fact += rows(3, ["POS", "ATM", "ATM", "ATM"], ["POS", "POS", "ATM", "ATM"], 300)
+    got = {r.customer_key: (r.channel_shift_pct, r.late_new_channels) for r in behaviour.channel_switch_alerts(make_warehouse(spark, fact=fact)).collect()}
+    assert got == {1: (D("0.00"), 0), 2: (D("100.00"), 2), 3: (D("25.00"), 0)}
