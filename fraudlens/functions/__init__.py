@@ -1,16 +1,13 @@
 """Scalar and aggregate expression helpers (exact rounding, time arithmetic, formatting)."""
 
 from fraudlens.functions.numeric import (
-    cents_to_money,
     epoch_micros,
     from_hundredths,
     gap_minutes2,
     hour_start,
     mean2,
-    money_mean,
     pct2,
     ratio2,
-    round2,
     rounded_quotient,
     stddev2,
     units,
@@ -18,16 +15,13 @@ from fraudlens.functions.numeric import (
 )
 
 __all__ = [
-    "cents_to_money",
     "epoch_micros",
     "from_hundredths",
     "gap_minutes2",
     "hour_start",
     "mean2",
-    "money_mean",
     "pct2",
     "ratio2",
-    "round2",
     "rounded_quotient",
     "stddev2",
     "units",

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 WHOLE = "decimal(38,0)"
 REPORT = "decimal(22,2)"
 
+
 def _hundredth() -> Column:
     return F.expr("CAST(0.01 AS DECIMAL(3,2))")
 
@@ -73,23 +74,6 @@ def pct2(part: Column | str, whole: Column | str, part_scale: int = 0, whole_sca
     return ratio2(part, whole, num_scale=part_scale, den_scale=whole_scale, times=100)
 
 
-def money_mean(amount: Column | str) -> Column:
-    """Aggregate: exact mean of the non-NULL amounts of a money column, rounded to 2 places."""
-    a = F.col(amount) if isinstance(amount, str) else amount
-    return mean2(F.sum(a), F.count(a))
-
-
-def round2(value: Column | str) -> Column:
-    """Round a decimal or double to 2 places, half away from zero, as decimal(22,2).
-
-    Decimal rounding in Spark is HALF_UP on the exact value. Doubles are rounded on
-    their decimal expansion, which is only used for inherently inexact inputs
-    (a sample standard deviation).
-    """
-    c = F.col(value) if isinstance(value, str) else value
-    return F.round(c, 2).cast(REPORT)
-
-
 def stddev2(amount: Column | str) -> Column:
     """Aggregate: sample standard deviation rounded to 2 places (NULL below two values).
 
@@ -100,11 +84,6 @@ def stddev2(amount: Column | str) -> Column:
     return F.round(F.stddev_samp(a), 2).cast(REPORT)
 
 
-def cents_to_money(c: Column) -> Column:
-    """A whole number of cents as decimal(22,2)."""
-    return (c.cast("decimal(20,0)") * _hundredth()).cast(REPORT)
-
-
 def epoch_micros(ts: Column | str) -> Column:
     """Microseconds since 1970-01-01 of a wall-clock timestamp_ntz, as decimal(38,0).
 

@@ -10,7 +10,6 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Int
 from fraudlens.config import DEFAULT_ACTIONS, DEFAULT_VELOCITY, Thresholds
 from fraudlens.functions.numeric import pct2
 from fraudlens.operators.aggregates import flagged_amount, share_of_total, zero_money
-from fraudlens.operators.enrich import enrich
 from fraudlens.plans import anomaly, baseline, behaviour, executive, merchant, scoring
 from fraudlens.plans._output import conform
 from fraudlens.warehouse import Warehouse, materialize, release
