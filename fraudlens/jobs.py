@@ -346,3 +346,7 @@ def velocity_windows(spark: SparkSession, root: str) -> DataFrame:
 
 def channel_switch_alerts(spark: SparkSession, root: str) -> DataFrame:
     return behaviour.channel_switch_alerts(_wh(spark, root))
+
+
+def detection_dates(spark: SparkSession, root: str) -> DataFrame:
+    return scoring.detection_dates(_wh(spark, root))

@@ -7,7 +7,8 @@ included. The watchlist then joins the customer table once, on these per-custome
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql.types import StructType
 from pyspark.sql import functions as F
 
 from fraudlens.config import DEFAULT_SCORECARD, Scorecard, Signal
@@ -35,16 +36,16 @@ def signal_rows(fact: DataFrame, wh: Warehouse) -> DataFrame:
     )
 
 
-def signal_parts(rows: DataFrame, card: Scorecard = DEFAULT_SCORECARD) -> DataFrame:
-    """Per customer_key: the sums and counts the signals are made of.
+def signal_parts(rows: DataFrame, card: Scorecard = DEFAULT_SCORECARD, by: tuple[str, ...] = ("customer_key",)) -> DataFrame:
+    """Per customer_key (or per `by`): the sums and counts the signals are made of.
 
     Every column is a sum or a count, so parts computed over separate slices of the
-    fact (for example, micro-batches of a stream) merge by summing them again.
+    fact (for example, micro-batches of a stream, or days) merge by summing them again.
     """
     d, amt = F.col("transaction_date"), F.col("amount_usd")
     early = d < F.lit(card.cutoff)
     late = d >= F.lit(card.cutoff)
-    return rows.groupBy("customer_key").agg(
+    return rows.groupBy(*by).agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum("is_off_hours").alias("_off"),
         F.sum("_shell").alias("_shell"),
@@ -67,7 +68,7 @@ def merge_parts(parts: DataFrame) -> DataFrame:
     return parts.groupBy("customer_key").agg(*[F.sum(c).alias(c) for c in PART_COLUMNS])
 
 
-def signals_from_parts(parts: DataFrame, card: Scorecard = DEFAULT_SCORECARD) -> DataFrame:
+def signals_from_parts(parts: DataFrame, card: Scorecard = DEFAULT_SCORECARD, keep: tuple[str, ...] = ()) -> DataFrame:
     """The four signals from merged parts.
 
     The multiplier is the ratio of the two zero-filled means (a row outside a period
@@ -94,7 +95,9 @@ def signals_from_parts(parts: DataFrame, card: Scorecard = DEFAULT_SCORECARD) ->
             "high_risk_country_rate_pct": F.when(known, pct2("_high_risk", n)),
         }
     )
-    return conform(g, CUSTOMER_RISK_SIGNALS)
+    return g.select(*StructType.fromDDL(CUSTOMER_RISK_SIGNALS).fieldNames(), *keep) if keep else conform(
+        g, CUSTOMER_RISK_SIGNALS
+    )
 
 
 def customer_risk_signals(wh: Warehouse, card: Scorecard = DEFAULT_SCORECARD) -> DataFrame:
@@ -174,3 +177,36 @@ def risk_tier_summary(watchlist: DataFrame, card: Scorecard = DEFAULT_SCORECARD)
     )
     g = share_of_total(g, {"customer_pct": ("customer_count", 0)})
     return conform(g.orderBy(severity(F.col("risk_tier"), card)), RISK_TIER_SUMMARY)
+
+
+DETECTION_DATES = "customer_key bigint, first_alert_date date, alert_score int, alert_tier string"
+
+
+def detection_dates(wh: Warehouse, card: Scorecard = DEFAULT_SCORECARD, alert_tiers: tuple[str, ...] = ("CRITICAL", "HIGH")) -> DataFrame:
+    """Per customer, the first day on which the scorecard over the history up to that day
+    reaches an alert tier, with the score and tier that day.
+
+    Signal parts are summed per customer and day, then accumulated over the customer's
+    days with a running window (one row per active day, however many transactions), and
+    scored exactly as the watchlist scores the whole history. Rows without a date have no
+    place in the history and are left out. Customers never reaching an alert tier do not
+    appear.
+    """
+    daily = signal_parts(
+        signal_rows(wh.fact.where(F.col("transaction_date").isNotNull()), wh),
+        card,
+        by=("customer_key", "transaction_date"),
+    )
+    running = Window.partitionBy("customer_key").orderBy("transaction_date").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    cumulative = daily.withColumns({c: F.sum(c).over(running) for c in PART_COLUMNS})
+    signals = signals_from_parts(cumulative, card, keep=("transaction_date",))
+    named = enrich(signals, wh, customer={"kyc_status": "kyc_status"})
+    alerts = score(named, card).where(F.col("risk_tier").isin(*alert_tiers))
+    g = alerts.groupBy("customer_key").agg(
+        F.min("transaction_date").alias("first_alert_date"),
+        F.min_by("total_risk_score", "transaction_date").alias("alert_score"),
+        F.min_by("risk_tier", "transaction_date").alias("alert_tier"),
+    )
+    return conform(g.orderBy("first_alert_date", F.col("customer_key").asc_nulls_last()), DETECTION_DATES)

@@ -48,3 +48,16 @@ def test_score_ranks_flagged_rows_first(spark, wh):
     npos, nneg = len(pos), len(pdf) - len(pos)
     auc = (pos.r.sum() - npos * (npos + 1) / 2) / (npos * nneg)
     assert auc >= 0.90
+
+
+def test_detection_dates_agree_with_the_final_watchlist(spark, wh):
+    from fraudlens.plans import scoring
+
+    detected = scoring.detection_dates(wh)
+    rows = detected.collect()
+    assert rows and all(r.alert_tier in ("CRITICAL", "HIGH") and r.alert_score >= 50 for r in rows)
+    final = scoring.customer_watchlist(wh).where("risk_tier in ('CRITICAL', 'HIGH')")
+    undated = wh.fact.where("transaction_date is null").select(F.col("customer_key").alias("_undated")).distinct()
+    complete = final.join(undated, F.col("customer_key").eqNullSafe(F.col("_undated")), "left_anti")
+    assert complete.count() > 0
+    assert complete.join(detected, "customer_key", "left_anti").count() == 0
