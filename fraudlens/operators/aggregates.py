@@ -20,6 +20,7 @@ from fraudlens.functions.numeric import mean2, pct2
 
 
 def zero_money() -> Column:
+    """0.00 as a report money value, for groups whose flagged value is empty."""
     return F.lit(0).cast("decimal(22,2)")
 
 
