@@ -74,3 +74,16 @@ def test_command_line_lists_jobs(capsys):
     assert main(["--list"]) == 0
     names = capsys.readouterr().out.split()
     assert "customer_watchlist" in names and "stream_feed_ingest" in names
+
+
+def test_command_line_writes_a_result(spark):
+    import tempfile
+
+    from fraudlens.__main__ import main
+
+    from tests.conftest import sf_dir
+
+    out = tempfile.mkdtemp(prefix="fl-test-cli-") + "/channel_share"
+    assert main(["channel_share", sf_dir("0.001"), "--out", out, "--format", "json"]) == 0
+    written = spark.read.json(out)
+    assert written.count() >= 5 and "volume_pct" in written.columns
