@@ -154,8 +154,10 @@ class BytePairEncoder:
         return b"".join(self.pieces[ids]).decode("utf-8", "replace")
 
 
-#: One encoder per Python worker and vocabulary, as building it takes about a second.
-_encoder = cache(BytePairEncoder)
+@cache
+def _encoder(file: bytes) -> BytePairEncoder:
+    """One encoder per Python worker and vocabulary, as building it takes about a second."""
+    return BytePairEncoder(file)
 
 
 def read_vocabulary(spark: SparkSession, path: str) -> bytes:
