@@ -126,7 +126,7 @@ class VelocityRules:
     min_pairs: int = 5
     top: int = 50
     # Width of the time slices a customer's history is split into for ordering work.
-    slice_seconds: int = 3600
+    slice_seconds: int = 7 * 86_400
 
 
 @dataclass(frozen=True)

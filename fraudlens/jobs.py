@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudlens.plans import (
+    rings,
     anomaly,
     audits,
     baseline,
@@ -129,11 +130,15 @@ def customer_watchlist(spark: SparkSession, root: str) -> DataFrame:
 
 
 def risk_tier_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Keep the watchlist (checkpointed), summarise its tiers from it, then release it."""
-    kept = warehouse.materialize(scoring.customer_watchlist(_wh(spark, root)), "temp_customer_watchlist")
-    summary = scoring.risk_tier_summary(kept)
-    warehouse.release(spark, "temp_customer_watchlist")
-    return summary
+    return scoring.risk_tier_summary(scoring.customer_watchlist(_wh(spark, root)))
+
+
+def watchlist_history(spark: SparkSession, root: str) -> DataFrame:
+    return scoring.watchlist_history(_wh(spark, root))
+
+
+def mule_account_rings(spark: SparkSession, root: str) -> DataFrame:
+    return rings.mule_account_rings(_wh(spark, root))
 
 
 # --- exposure and actions
@@ -154,12 +159,8 @@ def account_actions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def executive_kpis(spark: SparkSession, root: str) -> DataFrame:
-    """Keep the fraud summary (checkpointed), format the KPIs from it, then release it."""
     wh = _wh(spark, root)
-    kept = warehouse.materialize(executive.fraud_summary(wh), "temp_fraud_summary")
-    kpis = executive.executive_kpis(wh, kept)
-    warehouse.release(spark, "temp_fraud_summary")
-    return kpis
+    return executive.executive_kpis(wh, executive.fraud_summary(wh))
 
 
 # --- audits

@@ -19,7 +19,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +31,7 @@ from fraudlens.functions.numeric import (
     ratio2,
 )
 
+WEEK = 7 * 86_400
 _LAST_SLICE = 9_223_372_036_854_775_807  # slice of rows without a timestamp: after all others
 
 
@@ -61,7 +61,7 @@ def period_change(
 
 def _slice_keys(df: DataFrame, entity: str, ts: str, slice_seconds: int) -> DataFrame:
     micros = epoch_micros(ts)
-    slice_id = F.call_function("div", micros, F.lit(slice_seconds * 1_000_000).cast(WHOLE))
+    slice_id = F.floor(micros / (slice_seconds * 1_000_000)).cast(WHOLE)
     return df.withColumns(
         {
             "_ek": F.coalesce(F.col(entity), F.lit(0).cast(df.schema[entity].dataType)),
@@ -77,7 +77,7 @@ def previous_rows(
     ts: str,
     tiebreak: Sequence[str],
     carry: Sequence[str] = (),
-    slice_seconds: int = 3600,
+    slice_seconds: int = WEEK,
     prefix: str = "prev_",
 ) -> DataFrame:
     """Each row with the previous row of the same entity in (ts, *tiebreak) order.
@@ -118,7 +118,7 @@ def run_sessions(
     ts: str,
     tiebreak: Sequence[str],
     max_gap_micros: int,
-    slice_seconds: int = 3600,
+    slice_seconds: int = WEEK,
 ) -> DataFrame:
     """Number each row's session: a maximal run whose rows are each at most `max_gap_micros`
     after the previous row of the same entity. Rows need a timestamp.
@@ -192,14 +192,12 @@ def global_rank(
 
     The distinct values are counted (a histogram whose size is bounded by the number
     of distinct values, not rows), cumulative counts are taken over the histogram and
-    joined back on the value. The input is read twice (for the histogram and for the
-    rows), so it is kept in memory and on disk rather than computed twice.
+    joined back on the value.
 
     - `rank_desc`: 1 + rows with a larger value (NULL largest when `nulls_high`).
     - `percent_rank_asc`: 100 * rows with a smaller value / (rows - 1), rounded to 2
       places; 0 for a single row.
     """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     hist = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     if kind == "rank_desc":
         order = F.col(value).desc_nulls_first() if nulls_high else F.col(value).desc_nulls_last()
@@ -226,17 +224,22 @@ def trailing_window(
     ts: str,
     window_seconds: int,
     aggregates: dict[str, Column],
+    windows_per_slice: int = 24,
 ) -> DataFrame:
     """Aggregates over the same entity's rows in the `window_seconds` up to each row (inclusive).
 
-    Rows need a timestamp. Histories are cut into slices as wide as the window; each row
-    also joins the next slice as a context row, so a window over (entity, slice) sees
-    every row of a full trailing window without gathering an entity's history in one
-    task. Rows at the same instant are inside each other's windows.
+    Rows need a timestamp. Histories are cut into slices `windows_per_slice` windows wide; the
+    rows of a slice's last window are also copied to the next slice as context, so a window over
+    (entity, slice) sees every row of a full trailing window without gathering an entity's
+    history in one task. Rows at the same instant are inside each other's windows.
     """
-    keyed = _slice_keys(df, entity, ts, window_seconds).withColumn("_own", F.lit(True))
-    context = keyed.withColumns({"_sk": F.col("_sk") + 1, "_own": F.lit(False)})
-    both = keyed.unionByName(context)
+    width = window_seconds * windows_per_slice
+    keyed = _slice_keys(df, entity, ts, width)
+    reaches_next = F.pmod(epoch_micros(ts), F.lit(width * 1_000_000)) >= (width - window_seconds) * 1_000_000
+    copy = lambda slice_id, own: F.struct(slice_id.alias("_sk"), F.lit(own).alias("_own"))
+    here, after = copy(F.col("_sk"), True), copy(F.col("_sk") + 1, False)
+    both = keyed.withColumn("_copies", F.when(reaches_next, F.array(here, after)).otherwise(F.array(here))).drop("_sk")
+    both = both.select("*", F.inline("_copies")).drop("_copies")
     w = (
         Window.partitionBy("_ek", "_en", "_sk")
         .orderBy(epoch_micros(ts))

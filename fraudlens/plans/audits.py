@@ -43,6 +43,10 @@ def orphan_key_audit(wh: Warehouse) -> DataFrame:
     j = per_value.join(dims, on=["key_column", "key_value"], how="left")
     null = F.col("key_value").isNull()
     orphan = F.col("key_value").isNotNull() & F.col("_known").isNull()
+    # A row without counts for each key, so that an empty fact reports five zero rows.
+    every = wh.spark.createDataFrame([(k, 0) for k, _ in _KEY_DIMS], "key_column string, _rows bigint")
+    j = j.unionByName(every.withColumn("_none", F.lit(True)), allowMissingColumns=True)
+    null, orphan = null & F.col("_none").isNull(), orphan & F.col("_none").isNull()
     g = j.groupBy("key_column").agg(
         F.sum("_rows").alias("total_rows"),
         F.coalesce(F.sum(F.when(null, F.col("_rows"))), F.lit(0)).alias("null_rows"),
@@ -116,7 +120,7 @@ def duplicate_transactions(wh: Warehouse) -> DataFrame:
         )
         .where(F.col("copies") > 1)
     )
-    return conform(g.orderBy(F.col("copies").desc(), "transaction_id"), DUPLICATE_TRANSACTIONS)
+    return conform(g, DUPLICATE_TRANSACTIONS)
 
 
 def dedup_transactions(wh: Warehouse) -> DataFrame:
@@ -165,7 +169,7 @@ def closed_account_activity(wh: Warehouse, closed_status: str = "Closed") -> Dat
         F.max("_last").alias("last_date"),
         F.coalesce(F.sum(F.when(other, F.col("_n"))), F.lit(0)).alias("other_customer_rows"),
     )
-    return conform(g.orderBy(F.col("transactions").desc(), "account_key"), CLOSED_ACCOUNT_ACTIVITY)
+    return conform(g, CLOSED_ACCOUNT_ACTIVITY)
 
 
 ACCOUNT_OWNER_MISMATCH = (
@@ -193,4 +197,4 @@ def account_owner_mismatch(wh: Warehouse) -> DataFrame:
         F.min("_first").alias("first_date"),
         F.max("_last").alias("last_date"),
     )
-    return conform(g.orderBy(F.col("mismatched_rows").desc(), "account_key"), ACCOUNT_OWNER_MISMATCH)
+    return conform(g, ACCOUNT_OWNER_MISMATCH)

@@ -106,20 +106,28 @@ def customer_period_features(
     return conform(g, CUSTOMER_PERIOD_FEATURES)
 
 
-def foreign_high_risk_rows(wh: Warehouse) -> DataFrame:
-    """Fact rows in a high-risk location whose country differs from the customer's country.
+def foreign_high_risk_days(wh: Warehouse, bands: HourBands = DEFAULT_BANDS) -> DataFrame:
+    """Activity in high-risk locations outside the customer's own country, per customer, country and day.
 
-    A NULL on either side drops the row; countries are compared exactly. The small
-    location dimension is applied first, so only rows in high-risk locations meet the
-    customer table.
+    A NULL country on either side drops the rows; countries are compared exactly. Rows are added up,
+    combined map-side, before they meet the customer table, so a customer with very many
+    transactions brings one row per country and day to the join.
     """
-    located = enrich(
-        wh.fact,
-        wh,
-        location={"transaction_country": "country", "is_high_risk_country": "is_high_risk_country"},
-    ).where(F.col("is_high_risk_country") == 1)
-    rows = enrich(located, wh, customer={"full_name": "full_name", "registered_country": "country"})
-    return rows.where(F.col("transaction_country") != F.col("registered_country"))
+    amt = F.col("amount_usd")
+    days = (
+        enrich(wh.fact, wh, location={"transaction_country": "country", "is_high_risk_country": "is_high_risk_country"})
+        .where((F.col("is_high_risk_country") == 1) & F.col("transaction_country").isNotNull())
+        .groupBy("customer_key", "transaction_country", "is_high_risk_country", "transaction_date")
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.sum(amt).alias("_volume"),
+            F.count(amt).alias("_amounts"),
+            F.count_if(in_band("transaction_hour", bands.off_hours)).alias("_off"),
+            F.count_if(F.col("is_flagged") == 1).alias("_flagged"),
+        )
+    )
+    named = enrich(days, wh, customer={"full_name": "full_name", "registered_country": "country"})
+    return named.where(F.col("transaction_country") != F.col("registered_country"))
 
 
 FOREIGN_HIGH_RISK = (
@@ -134,15 +142,14 @@ def foreign_high_risk(
     wh: Warehouse, min_txn: int = 3, bands: HourBands = DEFAULT_BANDS
 ) -> DataFrame:
     """Per customer and foreign high-risk country with at least `min_txn` rows."""
-    amt = F.col("amount_usd")
     g = (
-        foreign_high_risk_rows(wh)
+        foreign_high_risk_days(wh, bands)
         .groupBy("customer_key", "full_name", "registered_country", "transaction_country", "is_high_risk_country")
         .agg(
-            F.count(F.lit(1)).alias("foreign_transaction_count"),
-            F.sum(amt).alias("foreign_volume_usd"),
-            mean2(F.sum(amt), F.count(amt)).alias("avg_foreign_txn_value"),
-            F.count_if(in_band("transaction_hour", bands.off_hours)).alias("off_hours_txn_count"),
+            F.sum("_n").alias("foreign_transaction_count"),
+            F.sum("_volume").alias("foreign_volume_usd"),
+            mean2(F.sum("_volume"), F.sum("_amounts")).alias("avg_foreign_txn_value"),
+            F.sum("_off").alias("off_hours_txn_count"),
             F.min("transaction_date").alias("first_foreign_txn"),
             F.max("transaction_date").alias("last_foreign_txn"),
         )

@@ -28,16 +28,15 @@ HIGH_RISK_COUNTRY_SPREAD = (
 
 def high_risk_country_spread(wh: Warehouse) -> DataFrame:
     """Per customer: distinct foreign high-risk countries, rows, value, flagged rows and dates."""
-    g = behaviour.foreign_high_risk_rows(wh).groupBy("customer_key", "full_name").agg(
+    g = behaviour.foreign_high_risk_days(wh).groupBy("customer_key", "full_name").agg(
         F.count_distinct("transaction_country").alias("high_risk_countries"),
-        F.count(F.lit(1)).alias("foreign_transactions"),
-        F.sum("amount_usd").alias("foreign_volume"),
-        F.count_if(F.col("is_flagged") == 1).alias("flagged_rows"),
+        F.sum("_n").alias("foreign_transactions"),
+        F.sum("_volume").alias("foreign_volume"),
+        F.sum("_flagged").alias("flagged_rows"),
         F.min("transaction_date").alias("first_date"),
         F.max("transaction_date").alias("last_date"),
     )
-    order = [F.col("high_risk_countries").desc(), F.col("foreign_volume").desc(), "customer_key"]
-    return conform(g.orderBy(*order), HIGH_RISK_COUNTRY_SPREAD)
+    return conform(g, HIGH_RISK_COUNTRY_SPREAD)
 
 
 TAKEOVER_ONSET = "onset_date date, new_customers bigint, cumulative_customers bigint, flagged_rows bigint"
@@ -45,12 +44,8 @@ TAKEOVER_ONSET = "onset_date date, new_customers bigint, cumulative_customers bi
 
 def takeover_onset(wh: Warehouse) -> DataFrame:
     """Per day, customers whose first foreign high-risk transaction falls on it, and the running total."""
-    rows = behaviour.foreign_high_risk_rows(wh).where(F.col("customer_key").isNotNull()).select(
-        "customer_key", "transaction_date", "is_flagged"
-    )
-    per_day = rows.where(F.col("transaction_date").isNotNull()).groupBy("customer_key", "transaction_date").agg(
-        F.count_if(F.col("is_flagged") == 1).alias("_flagged")
-    )
+    dated = behaviour.foreign_high_risk_days(wh).where("customer_key is not null and transaction_date is not null")
+    per_day = dated.groupBy("customer_key", "transaction_date").agg(F.sum("_flagged").alias("_flagged"))
     onset = per_day.groupBy(F.col("customer_key").alias("_onset_customer")).agg(
         F.min("transaction_date").alias("onset_date")
     )
@@ -144,8 +139,7 @@ def customer_risk_profile(wh: Warehouse, watchlist: DataFrame | None = None) ->
         out = _null_safe_join(out, part, "customer_key")
     out = out.fillna(0, subset=["rapid_pairs", "high_risk_countries", "freeze_accounts", "escalate_accounts"])
     out = out.withColumn("flagged_volume", F.coalesce(F.col("flagged_volume"), zero_money()))
-    order = [F.col("total_risk_score").desc(), F.col("customer_key").asc_nulls_last()]
-    return conform(out.orderBy(*order), CUSTOMER_RISK_PROFILE)
+    return conform(out, CUSTOMER_RISK_PROFILE)
 
 
 RUN_INVESTIGATION = "step int, analysis string, row_count bigint"

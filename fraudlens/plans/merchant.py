@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.functions.numeric import REPORT, mean2, pct2
 from fraudlens.operators.aggregates import flag_profile, share_of_total
 from fraudlens.operators.enrich import enrich
 from fraudlens.operators.labels import yes_no
+from fraudlens.operators.sequence import global_rank
 from fraudlens.plans._output import conform
 from fraudlens.warehouse import Warehouse
 
@@ -64,9 +65,7 @@ def merchant_risk(wh: Warehouse, exact_rates: bool = False) -> DataFrame:
             "off_hours_pct": off_rate,
         }
     )
-    # One row per merchant of the fixed-size merchant dimension (plus the unknown group),
-    # so the rank is a window over those grouped rows.
-    g = g.withColumn("risk_rank", F.rank().over(Window.orderBy(F.col("flagged_count").desc_nulls_first())))
+    g = global_rank(g, "flagged_count", "risk_rank")
     order = [F.col("flagged_count").desc_nulls_first(), F.col("merchant_key").asc_nulls_last()]
     return conform(g.orderBy(*order), MERCHANT_RISK)
 

@@ -1,8 +1,7 @@
 """Approximate aggregates and a fraud score learned from flagged history.
 
 `approx_amount_quantiles` and `approx_merchant_reach` use Spark's mergeable sketches
-(the Greenwald-Khanna quantile summary behind `percentile_approx`, HyperLogLog++ behind
-`approx_count_distinct`), so each group's sketch is built map-side and merged, and no
+(the Greenwald-Khanna quantile summary behind `percentile_approx`, and HyperLogLog), so each group's sketch is built map-side and merged, and no
 group's values are gathered in one place.
 
 `flag_score_model` learns a naive-Bayes score: for each categorical feature value, the
@@ -43,13 +42,16 @@ def approx_amount_quantiles(wh: Warehouse, accuracy: int = 10_000) -> DataFrame:
 APPROX_MERCHANT_REACH = "merchant_key bigint, transactions bigint, approx_customers bigint"
 
 
-def approx_merchant_reach(wh: Warehouse, rsd: float = 0.01) -> DataFrame:
-    """Rows and an estimate of distinct customers per merchant key (NULL key its own row)."""
+def approx_merchant_reach(wh: Warehouse, precision: int = 14) -> DataFrame:
+    """Rows and an estimate of distinct customers per merchant key (NULL key its own row).
+
+    A sketch has up to 2**precision small registers, and stays far smaller for few customers.
+    """
     g = wh.fact.groupBy("merchant_key").agg(
         F.count(F.lit(1)).alias("transactions"),
-        F.approx_count_distinct("customer_key", rsd).alias("approx_customers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_key", precision)).alias("approx_customers"),
     )
-    return conform(g.orderBy(F.col("transactions").desc()), APPROX_MERCHANT_REACH)
+    return conform(g, APPROX_MERCHANT_REACH)
 
 
 SCORE_CUTOFF = dt.date(2024, 8, 1)

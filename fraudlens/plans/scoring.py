@@ -152,8 +152,7 @@ def watchlist_from_signals(signals: DataFrame, wh: Warehouse, card: Scorecard =
     )
     scored = score(named, card)
     ranked = global_rank(scored, "total_risk_score", "risk_percentile", kind="percent_rank_asc")
-    order = [F.col("total_risk_score").desc(), F.col("customer_key").asc_nulls_last()]
-    return conform(ranked.orderBy(*order), CUSTOMER_WATCHLIST)
+    return conform(ranked, CUSTOMER_WATCHLIST)
 
 
 RISK_TIER_SUMMARY = (
@@ -179,18 +178,13 @@ def risk_tier_summary(watchlist: DataFrame, card: Scorecard = DEFAULT_SCORECARD)
     return conform(g.orderBy(severity(F.col("risk_tier"), card)), RISK_TIER_SUMMARY)
 
 
-DETECTION_DATES = "customer_key bigint, first_alert_date date, alert_score int, alert_tier string"
-
-
-def detection_dates(wh: Warehouse, card: Scorecard = DEFAULT_SCORECARD, alert_tiers: tuple[str, ...] = ("CRITICAL", "HIGH")) -> DataFrame:
-    """Per customer, the first day on which the scorecard over the history up to that day
-    reaches an alert tier, with the score and tier that day.
+def daily_scores(wh: Warehouse, card: Scorecard = DEFAULT_SCORECARD) -> DataFrame:
+    """Score and tier of each customer after each day on which they were active.
 
     Signal parts are summed per customer and day, then accumulated over the customer's
     days with a running window (one row per active day, however many transactions), and
     scored exactly as the watchlist scores the whole history. Rows without a date have no
-    place in the history and are left out. Customers never reaching an alert tier do not
-    appear.
+    place in the history and are left out.
     """
     daily = signal_parts(
         signal_rows(wh.fact.where(F.col("transaction_date").isNotNull()), wh),
@@ -202,11 +196,37 @@ def detection_dates(wh: Warehouse, card: Scorecard = DEFAULT_SCORECARD, alert_ti
     )
     cumulative = daily.withColumns({c: F.sum(c).over(running) for c in PART_COLUMNS})
     signals = signals_from_parts(cumulative, card, keep=("transaction_date",))
-    named = enrich(signals, wh, customer={"kyc_status": "kyc_status"})
-    alerts = score(named, card).where(F.col("risk_tier").isin(*alert_tiers))
+    return score(enrich(signals, wh, customer={"kyc_status": "kyc_status"}), card)
+
+
+DETECTION_DATES = "customer_key bigint, first_alert_date date, alert_score int, alert_tier string"
+
+
+def detection_dates(wh: Warehouse, card: Scorecard = DEFAULT_SCORECARD, alert_tiers: tuple[str, ...] = ("CRITICAL", "HIGH")) -> DataFrame:
+    """Per customer, the first day on which the scorecard over the history up to that day
+    reaches an alert tier, with the score and tier that day. Customers never reaching one do not appear.
+    """
+    alerts = daily_scores(wh, card).where(F.col("risk_tier").isin(*alert_tiers))
     g = alerts.groupBy("customer_key").agg(
         F.min("transaction_date").alias("first_alert_date"),
         F.min_by("total_risk_score", "transaction_date").alias("alert_score"),
         F.min_by("risk_tier", "transaction_date").alias("alert_tier"),
     )
     return conform(g.orderBy("first_alert_date", F.col("customer_key").asc_nulls_last()), DETECTION_DATES)
+
+
+WATCHLIST_HISTORY = "as_of_date date, customer_key bigint, total_risk_score int, risk_tier string"
+
+
+def watchlist_history(wh: Warehouse, card: Scorecard = DEFAULT_SCORECARD) -> DataFrame:
+    """Every customer's score and tier after each day with transactions, from their first day on.
+
+    A score holds until the customer's next active day. The days between are filled in from the
+    calendar of the fact, which is as long as the investigation, not as the fact.
+    """
+    days = wh.fact.select(F.col("transaction_date").alias("as_of_date")).where("as_of_date is not null").distinct()
+    last = F.date_add(days.agg(F.max("as_of_date")).scalar(), 1)
+    following = F.lead("transaction_date").over(Window.partitionBy("customer_key").orderBy("transaction_date"))
+    scores = daily_scores(wh, card).withColumn("until", F.date_sub(F.coalesce(following, last), 1))
+    every = scores.withColumn("as_of_date", F.explode(F.sequence("transaction_date", "until")))
+    return conform(every.join(days, "as_of_date", "left_semi"), WATCHLIST_HISTORY)

@@ -87,7 +87,7 @@ def _daily_spikes(
         .agg(F.count(F.lit(1)).alias("transactions"), F.sum("amount_usd").alias("daily_volume"), *extra)
     )
     out = trailing_ratio(days, "daily_volume", [F.col("transaction_date").asc()], by=[entity], rows=rules.rows)
-    return out.where(F.col("spike_ratio") >= rules.spike).orderBy(F.col("spike_ratio").desc(), entity, "transaction_date")
+    return out.where(F.col("spike_ratio") >= rules.spike)
 
 
 CUSTOMER_DAILY_SPIKES = (

@@ -1,7 +1,7 @@
 """Full refresh of warehouse tables from comma-delimited files with a header.
 
-Fields are matched to the declared columns by position; the header line (the declared
-column names) is skipped. Every field of every line is validated (type, range, length)
+Fields are matched to the declared columns by position; each file's first line is its
+header and is skipped, whatever it says. Every field of every line is validated (type, range, length)
 and dimension keys must be unique. Each file is parsed once, into a staging folder made
 by this run; validation then reads only the staged flag and key columns. Only when
 every file of a load is valid are the tables written, as new versions published
@@ -50,12 +50,13 @@ class LoadError(ValueError):
 
 
 def parsed_file(spark: SparkSession, csv_path: str, table: str) -> DataFrame:
-    """The data lines of a CSV file parsed against the table's declared columns."""
-    columns = S.TABLES[table][0]
-    header = ",".join(name for name, _, _ in columns)
-    lines = spark.read.text(csv_path)
-    data = lines.where(F.regexp_replace("value", "\r$", "") != header)
-    return parse_lines(data, columns, line_col="value")
+    """The data lines of a CSV file parsed against the table's declared columns.
+
+    Whole lines are read as one field, with a separator and quote that text doesn't hold, since
+    Spark's CSV reader knows which line is a file's first. Blank lines are no data.
+    """
+    whole = spark.read.schema("value string").option("header", True).option("sep", "\x01\x02").option("quote", "\x03").option("escape", "\x03")
+    return parse_lines(whole.csv(csv_path), S.TABLES[table][0], line_col="value")
 
 
 def typed_rows(parsed: DataFrame, table: str) -> DataFrame:

@@ -4,11 +4,11 @@ Parsing and validation are column expressions over the raw lines, so they run on
 executors inside whole-stage code generation, one pass over the input:
 
 - a trailing carriage return is dropped;
-- fields are split on commas outside double quotes; a quoted field loses its quotes
-  and a doubled quote inside it reads as one quote;
+- fields are split on commas outside double quotes, read from the left; quotes are removed
+  wherever they stand, and a doubled quote inside quotes reads as one;
 - an empty unquoted field is NULL, a quoted empty field is the empty string;
 - each non-empty field must parse as its column type: integers are an optional minus
-  and digits within the column's range (flags only 0 or 1), money is an optional minus,
+  and digits within the column's range, money is an optional minus,
   digits and an optional fraction, rounded half away from zero and within its decimal
   type, dates are real `yyyy-MM-dd` dates, timestamps are `yyyy-MM-dd HH:mm:ss` with an
   optional fraction of up to six digits, and text is within its declared length.
@@ -20,14 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, IntegerType, LongType, StringType, TimestampNTZType
 
-# Commas followed by an even number of double quotes up to the end of the line.
-_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_INTEGER = r"^-?[0-9]+$"
-_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
-_FLAG_COLUMNS = {"is_flagged", "is_off_hours", "is_shell_merchant", "is_high_risk_country", "is_weekend",
-                 "is_month_end", "is_fraud_target"}
+# One field from the comma before it: plain characters, and quoted parts in which commas don't
+# count; a quote that is never closed takes in the rest of the line.
+_FIELD = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
+_QUOTED = r'"((?:[^"]|"")*+)(?:"|\z)'
+_INTEGER = r"^-?[0-9]+\z"
+_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 
 def split_fields(line: Column) -> Column:
@@ -36,32 +36,15 @@ def split_fields(line: Column) -> Column:
     Lines without a double quote are split on every comma; only quoted lines need the
     quote-aware pattern.
     """
-    text = F.regexp_replace(line, "\r$", "")
-    return F.when(text.contains('"'), F.split(text, _OUTSIDE_QUOTES, -1)).otherwise(F.split(text, ",", -1))
-
-
-def spread_for_parsing(lines: DataFrame) -> DataFrame:
-    """Spread lines over the cluster's cores when they arrive in fewer partitions.
-
-    Parsing is CPU-bound; an input held in a few large blocks (one Parquet row group,
-    one CSV file) would otherwise be parsed by a few tasks.
-    """
-    spark = lines.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
+    text = F.regexp_replace(line, "\r\\z", "")
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), F.lit(1))
+    return F.when(text.contains('"'), quoted).otherwise(F.split(text, ",", -1))
 
 
 def field_value(raw: Column) -> Column:
-    """The text of a raw field: NULL when empty and unquoted, unquoted otherwise."""
-    quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
-    inner = raw.substr(F.lit(2), F.length(raw) - 2)
-    return (
-        F.when(raw == "", F.lit(None).cast("string"))
-        .when(quoted, F.replace(inner, F.lit('""'), F.lit('"')))
-        .otherwise(raw)
-    )
+    """The text of a raw field: NULL when empty and unquoted, else without its quotes."""
+    unquoted = F.replace(F.regexp_replace(raw, _QUOTED, "$1"), F.lit('""'), F.lit('"'))
+    return F.when(raw == "", F.lit(None).cast("string")).when(raw.contains('"'), unquoted).otherwise(raw)
 
 
 def typed_value(text: Column, dtype: DataType) -> Column:
@@ -79,12 +62,12 @@ def typed_value(text: Column, dtype: DataType) -> Column:
     raise TypeError(f"no parser for {dtype}")
 
 
-def field_ok(name: str, text: Column, typed: Column, dtype: DataType, max_len: int | None) -> Column:
-    """Whether a field is valid: NULL, or parsed, within range and length."""
+def field_ok(text: Column, typed: Column, dtype: DataType, max_len: int | None, flag: bool) -> Column:
+    """Whether a field is valid: NULL, or parsed, within range and length, and 0 or 1 for a flag."""
     ok = text.isNull() | typed.isNotNull()
     if isinstance(dtype, StringType) and max_len is not None:
         ok = text.isNull() | (F.char_length(text) <= max_len)
-    if name in _FLAG_COLUMNS:
+    if flag:
         ok = text.isNull() | text.isin("0", "1")
     return ok
 
@@ -93,14 +76,14 @@ def parse_lines(
     lines: DataFrame,
     columns: list[tuple[str, DataType, int | None]],
     line_col: str = "line",
+    flags: tuple[str, ...] = (),
 ) -> DataFrame:
     """Add `_field_count`, one typed column per declared column, `_bad_column` and `_valid`.
 
-    `_bad_column` is NULL when the field count is wrong or every field is valid, else the
+    Columns in `flags` may only hold 0 or 1. `_bad_column` is NULL when the field count is wrong or every field is valid, else the
     first column (in declared order) whose field is invalid.
     """
     n = len(columns)
-    lines = spread_for_parsing(lines)
     # The split is produced by a one-row generator, so filters on validity stay above
     # it and each line is split once, instead of once per field in every predicate.
     raw = lines.select("*", F.inline(F.array(F.struct(split_fields(F.col(line_col)).alias("_fields")))))
@@ -110,7 +93,7 @@ def parse_lines(
     typed = {name: typed_value(F.col(f"_t_{name}"), dtype) for name, dtype, _ in columns}
     raw = raw.withColumns(typed)
     oks = {
-        f"_ok_{name}": field_ok(name, F.col(f"_t_{name}"), F.col(name), dtype, max_len)
+        f"_ok_{name}": field_ok(F.col(f"_t_{name}"), F.col(name), dtype, max_len, name in flags)
         for name, dtype, max_len in columns
     }
     raw = raw.withColumns(oks)

@@ -2,9 +2,9 @@
 
 A load never overwrites a live table in place. Each load writes its tables into new
 folders (`<root>/tables/<name>/<version>`) and then commits one small manifest
-(`<root>/_manifests/<sequence>`) naming the folder of every table. A manifest is
-written by Spark's output committer, so it appears whole or not at all; readers use the
-newest committed manifest. A load that fails validation writes nothing; a load that is
+(`<root>/_manifests/<sequence>`) naming the folder of every table. A manifest
+counts once Spark's output committer has marked it as complete, and readers use the newest
+such manifest. What a stopped load leaves of one is passed over, and the next takes a later number. A load that fails validation writes nothing; a load that is
 stopped part-way leaves only unreferenced folders, and the previous tables stay live.
 Running it again publishes the same tables.
 
@@ -27,7 +27,8 @@ def filesystem(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _committed_sequences(spark: SparkSession, root: str) -> list[str]:
+def _sequences(spark: SparkSession, root: str, committed: bool = True) -> list[str]:
+    """Manifest folders in order; those of interrupted loads, which have no success mark, only on request."""
     fs, base = filesystem(spark, f"{root.rstrip('/')}/_manifests")
     if not fs.exists(base):
         return []
@@ -35,14 +36,14 @@ def _committed_sequences(spark: SparkSession, root: str) -> list[str]:
     out = []
     for status in fs.listStatus(base):
         name = status.getPath().getName()
-        if name.isdigit() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+        if name.isdigit() and (not committed or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
             out.append(name)
     return sorted(out)
 
 
 def table_locations(spark: SparkSession, root: str) -> dict[str, str]:
     """Table name -> location, from the newest committed manifest; empty when there is none."""
-    seqs = _committed_sequences(spark, root)
+    seqs = _sequences(spark, root)
     if not seqs:
         return {}
     rows = spark.read.schema(_MANIFEST_SCHEMA).json(f"{root.rstrip('/')}/_manifests/{seqs[-1]}").collect()
@@ -60,7 +61,7 @@ def publish(spark: SparkSession, root: str, frames: dict[str, DataFrame]) -> dic
         df.write.mode("errorifexists").parquet(path)
         written[name] = path
     manifest = {**current, **written}
-    seqs = _committed_sequences(spark, root)
+    seqs = _sequences(spark, root, committed=False)
     seq = f"{(int(seqs[-1]) + 1 if seqs else 1):010d}"
     rows = sorted(manifest.items())
     spark.createDataFrame(rows, _MANIFEST_SCHEMA).coalesce(1).write.mode("errorifexists").json(

@@ -1,8 +1,8 @@
 """Exactly-once outputs for `foreachBatch` streams.
 
 Each micro-batch writes every output to a folder of its own, then commits one marker
-(`_commits/<batch id>`) listing those folders. The marker is written by Spark's output
-committer, so it is whole or absent. When a stream restarts, Structured Streaming
+(`_commits/<batch id>-<attempt>`) listing those folders. A marker counts once Spark's output
+committer has marked it as complete; what a stopped attempt leaves of one is never read. When a stream restarts, Structured Streaming
 replays the batches whose offsets were not committed; a replayed batch whose marker
 already exists is skipped, and one without a marker writes fresh folders and commits
 them, so the folders an interrupted attempt left behind are never read. Readers take
@@ -31,12 +31,18 @@ class BatchLedger:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _marker(self, batch_id: int) -> str:
-        return f"{self.root}/_commits/{batch_id:012d}"
+    def _markers(self) -> dict[int, str]:
+        """The first complete marker of each committed batch."""
+        fs, base = filesystem(self.spark, f"{self.root}/_commits")
+        found: dict[int, str] = {}
+        for status in sorted(fs.listStatus(base), key=lambda s: s.getPath().getName()) if fs.exists(base) else []:
+            batch_id = int(status.getPath().getName().split("-")[0])
+            if batch_id not in found and fs.exists(filesystem(self.spark, f"{status.getPath()}/_SUCCESS")[1]):
+                found[batch_id] = str(status.getPath())
+        return found
 
     def committed(self, batch_id: int) -> bool:
-        fs, p = filesystem(self.spark, f"{self._marker(batch_id)}/_SUCCESS")
-        return bool(fs.exists(p))
+        return batch_id in self._markers()
 
     def commit(self, batch_id: int, outputs: dict[str, DataFrame]) -> None:
         """Write each output of a batch to a new folder, then commit the batch's marker."""
@@ -49,14 +55,14 @@ class BatchLedger:
             df.write.mode("errorifexists").parquet(path)
             rows.append((batch_id, name, path))
         self.spark.createDataFrame(rows, _MARKER_SCHEMA).coalesce(1).write.mode("errorifexists").json(
-            self._marker(batch_id)
+            f"{self.root}/_commits/{batch_id:012d}-{attempt}"
         )
 
     def paths(self, output: str) -> list[str]:
-        fs, base = filesystem(self.spark, f"{self.root}/_commits")
-        if not fs.exists(base):
+        complete = list(self._markers().values())
+        if not complete:
             return []
-        markers = self.spark.read.schema(_MARKER_SCHEMA).json(f"{self.root}/_commits/*")
+        markers = self.spark.read.schema(_MARKER_SCHEMA).json(complete)
         return [r.path for r in markers.where(markers.output == output).select("path").collect()]
 
     def read(self, output: str, schema: StructType | str) -> DataFrame:

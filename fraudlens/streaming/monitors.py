@@ -136,7 +136,7 @@ STREAM_BURST_SESSIONS = (
 
 
 def burst_sessions(
-    rows: DataFrame, max_gap_minutes: int = 60, min_rows: int = 6, slice_seconds: int = 3600
+    rows: DataFrame, max_gap_minutes: int = 60, min_rows: int = 6, slice_seconds: int = 7 * 86_400
 ) -> DataFrame:
     """Runs of at least `min_rows` rows of one customer, each at most `max_gap_minutes` after the last."""
     timed = rows.where(F.col("customer_key").isNotNull() & F.col("transaction_datetime").isNotNull())

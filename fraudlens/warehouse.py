@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fraudlens import schema as S
-from fraudlens.sources.tables import filesystem, table_locations
+from fraudlens.sources.tables import filesystem, remove_own_folder, table_locations
 
 
 class SchemaMismatch(ValueError):
@@ -193,12 +193,16 @@ def open_warehouse_job(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------- shared folder
 
 
+def runs_in_one_process(master: str) -> bool:
+    return master == "local" or master.startswith("local[")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
     It is read from the session (`spark.checkpoint.dir`, or the SparkContext's
-    checkpoint directory). Only when neither is set, as in a local test session, a
-    fresh local folder is created and installed as the checkpoint directory.
+    checkpoint directory). When neither is set, a session in one process gets a fresh local
+    folder, and a cluster an error, as its executors would each write to their own disk.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
@@ -208,6 +212,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not runs_in_one_process(spark.sparkContext.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="fraudlens-")
     spark.sparkContext.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)
@@ -224,18 +230,29 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 # --------------------------------------------------------------------------- intermediate results
 
 
+# Folders of the results kept in this process, by session and view name.
+_KEPT: dict[tuple[str, str], str] = {}
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Keep `df` for later queries of this session under the temp view `name`.
 
-    The result is checkpointed to the shared folder, so it survives the loss of the
-    executors that computed it and no longer depends on its inputs' lineage.
+    The result is written to a new folder in the shared one, so it survives the loss of the
+    executors that computed it and no longer depends on its inputs.
     """
-    shared_dir(df.sparkSession)
-    kept = df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "kept")
+    df.write.parquet(path)
+    release(spark, name)
+    _KEPT[spark.sparkContext.applicationId, name] = path
+    kept = spark.read.schema(df.schema).parquet(path)
     kept.createOrReplaceTempView(name)
     return kept
 
 
 def release(spark: SparkSession, name: str) -> None:
-    """Drop a result kept by `materialize`."""
-    spark.catalog.dropTempView(name)
+    """Drop a result kept by `materialize`, its view and its files; nothing happens if there is none."""
+    path = _KEPT.pop((spark.sparkContext.applicationId, name), None)
+    if path:
+        spark.catalog.dropTempView(name)
+        remove_own_folder(spark, path)
