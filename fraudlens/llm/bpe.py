@@ -91,7 +91,9 @@ class BytePairEncoder:
             rank = self.rank.get(number, -1)
             if rank < 0 or (given.issuperset(self.halves[number]) and self.stand_together(*self.halves[number], rank)):
                 given.add(number)
-                self.automaton.add_word(self.pieces[number].decode("latin-1"), number)
+                if rank >= 0:
+                    self.automaton.add_word(self.pieces[number].decode("latin-1"), number)
+        self.byte = {self.pieces[n][0]: n for n in given if len(self.pieces[n]) == 1}
         self.automaton.make_automaton()
         self.word_ids = _Remembered(self.encode_word, remember)
         self.after_space = _Remembered(lambda piece: self.encode_words(" " + piece), remember)
@@ -119,14 +121,15 @@ class BytePairEncoder:
 
     def encode_word(self, word: str) -> bytes:
         """Ids of one word, as 32-bit integers in bytes."""
-        word = word.encode().decode("latin-1")  # a character for each byte
-        last, size, fits, tokens = [-1] * len(word), self.size, self.fits, len(self.size)
-        for end, number in self.automaton.iter(word):
-            if last[end] < 0:
+        raw = word.encode()
+        # Single bytes stand until a longer token proves to be the last one.
+        last, size, fits, tokens, done = [self.byte[b] for b in raw], self.size, self.fits, len(self.size), -1
+        for end, number in self.automaton.iter(raw.decode("latin-1")):
+            if end != done:
                 before = end - size[number]
                 if before < 0 or fits[last[before] * tokens + number]:
-                    last[end] = number
-        ids, end = [], len(word) - 1
+                    last[end], done = number, end
+        ids, end = [], len(raw) - 1
         while end >= 0:
             ids.append(last[end])
             end -= size[last[end]]
@@ -134,7 +137,8 @@ class BytePairEncoder:
 
     def encode_words(self, text: str) -> bytes:
         """Ids of a text without special tokens, as 32-bit integers in bytes."""
-        return b"".join(map(self.word_ids.__getitem__, WORDS.findall(text)))
+        words = WORDS.findall(text)
+        return self.encode_word(text) if len(words) == 1 else b"".join(map(self.word_ids.__getitem__, words))
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a whole text; the strings of special tokens become those tokens."""
