@@ -181,6 +181,6 @@ class Mix:
             self.rows.where("size > 0")
             .select("row", "number", F.explode(F.when(F.size(self._blocks()) == 1, whole).otherwise(cut)).alias("piece"))
             .withColumn("block", F.col("piece.block"))
-            .join(broadcast_if_small(self.slots.checkpoint(), 200_000), ["number", "block"])
+            .join(broadcast_if_small(self.slots.checkpoint(), 1_000_000), ["number", "block"])
             .select(*(new.get(c, F.col("row").getField(c)).alias(c) for c in self.docs.columns))
         )
