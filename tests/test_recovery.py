@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from fraudlens import jobs, warehouse
 from fraudlens import schema as S
-from fraudlens.plans import investigation, rings, scoring
+from fraudlens.config import DEFAULT_ACTIONS
+from fraudlens.plans import executive, investigation, rings, scoring
 from fraudlens.sources import csv_load, lines
 from fraudlens.sources.tables import publish
 from fraudlens.streaming.ledger import BatchLedger
@@ -125,8 +126,12 @@ def test_scores_and_what_is_built_on_them(small):
     profile = {r.customer_key: r for r in investigation.customer_risk_profile(small).collect()}
     assert (profile[1].high_risk_countries, profile[1].flagged_transactions, float(profile[1].flagged_volume)) == (1, 3, 2700.0)
     assert profile[2].high_risk_countries == 0
-    overlap = investigation.tier_freeze_overlap(small).collect()
-    assert {r.risk_tier for r in overlap} <= {"CRITICAL", "LOW"} and sum(r.pairs for r in overlap if r.risk_tier == "CRITICAL") == 1
+
+
+def test_every_action_falls_in_a_tier(wh):
+    overlap = investigation.tier_freeze_overlap(wh).collect()
+    assert sum(r.pairs for r in overlap) == executive.account_pairs(wh, DEFAULT_ACTIONS).count() > 0
+    assert {r.risk_tier for r in overlap} <= {"CRITICAL", "HIGH", "MEDIUM", "LOW"}
 
 
 def test_history_ends_at_the_watchlist(small):
