@@ -40,16 +40,21 @@ def byte_letters() -> dict[str, int]:
 
 
 class _Remembered(dict):
-    """Results of `work` by argument, emptied when `limit` of them are held."""
+    """Results of `work` by argument. When `limit` of them are held they grow old, and those not
+    asked for again by the next time are forgotten."""
 
     def __init__(self, work, limit: int):
         super().__init__()
-        self.work, self.limit = work, limit
+        self.work, self.limit, self.old = work, limit, {}
 
     def __missing__(self, key):
+        value = self.old.get(key)
+        if value is None:
+            value = self.work(key)
         if len(self) >= self.limit:
+            self.old = dict(self)
             self.clear()
-        self[key] = value = self.work(key)
+        self[key] = value
         return value
 
 
@@ -59,7 +64,7 @@ class BytePairEncoder:
     The file must be byte-level BPE in which each merge makes a token of its own.
     """
 
-    def __init__(self, file: bytes, remember: int = 300_000):
+    def __init__(self, file: bytes, remember: int = 600_000):
         spec = json.loads(file)
         model, letters = spec["model"], byte_letters()
         if model["type"] != "BPE" or spec["normalizer"] or len({"".join(m) for m in model["merges"]}) != len(model["merges"]):
@@ -83,7 +88,7 @@ class BytePairEncoder:
             self.merge_rank[pair], self.rank[made], self.halves[made] = rank, rank, pair
         self.size = [len(piece) for piece in self.pieces]
         # The key of a pair of tokens is left * number of tokens + right.
-        self.fits = _Remembered(lambda pair: self.stand_together(*divmod(pair, len(self.size)), len(self.merge_rank)), 3 * remember)
+        self.fits = _Remembered(lambda pair: self.stand_together(*divmod(pair, len(self.size)), len(self.merge_rank)), 2 * remember)
 
         # Tokens that encoding never gives, as other merges come first, take no part.
         self.automaton, given = ahocorasick.Automaton(), set()
@@ -96,7 +101,7 @@ class BytePairEncoder:
         self.byte = {self.pieces[n][0]: n for n in given if len(self.pieces[n]) == 1}
         self.automaton.make_automaton()
         self.word_ids = _Remembered(self.encode_word, remember)
-        self.after_space = _Remembered(lambda piece: self.encode_words(" " + piece), remember)
+        self.after_space = _Remembered(self.encode_after_space, remember)
 
     def stand_together(self, left: int, right: int, before: int) -> bool:
         """Whether tokens `left` and `right` stay apart in the encoding of their joined bytes,
@@ -135,10 +140,16 @@ class BytePairEncoder:
             end -= size[last[end]]
         return array("i", reversed(ids)).tobytes()
 
+    def encode_after_space(self, piece: str) -> bytes:
+        """Ids of a space and a piece of text; with nothing but letters, that is one word."""
+        return self.encode_word(" " + piece) if piece.isalpha() else self.encode_words(" " + piece)
+
     def encode_words(self, text: str) -> bytes:
         """Ids of a text without special tokens, as 32-bit integers in bytes."""
         words = WORDS.findall(text)
-        return self.encode_word(text) if len(words) == 1 else b"".join(map(self.word_ids.__getitem__, words))
+        if len(words) == 1:
+            return self.encode_word(text)
+        return b"".join([self.after_space[w[1:]] if w[0] == " " else self.word_ids[w] for w in words])
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a whole text; the strings of special tokens become those tokens."""
