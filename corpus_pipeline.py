@@ -36,7 +36,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The sources at their target weights, in blocks of 512 words."""
-    return mix.Mix(docs, mix.MixRules(block_words=512), with_text=True).documents()
+    return mix.Mix(docs, mix.MixRules(block_words=512)).documents()
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -26,6 +26,11 @@ def free_name(df: DataFrame, base: str) -> str:
     return base
 
 
+def row_hash(df: DataFrame, *salt: Column) -> Column:
+    """A 64-bit hash of all columns of a row; another `salt` gives another hash."""
+    return F.xxhash64(*salt, *(F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("\0")) for c in df.columns))
+
+
 def fold_of(doc_id: Column, folds: int) -> Column:
     """crc32 of the id written as text, modulo `folds`; an id of NULL counts as the text ''."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % folds

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudlens.llm.common import WORD, broadcast_if_small
+from fraudlens.llm.common import WORD, broadcast_if_small, row_hash
 from fraudlens.warehouse import shared_dir
 
 SPACED_WORD = r"[\x20\x09-\x0D]*" + WORD
@@ -102,18 +102,16 @@ class Mix:
     """A planned mix of `docs`, which need `doc_id`, `text` and `source`.
 
     Every input row counts, repeated ones too; a NULL text has no words. An empty table gives an
-    empty mix. Columns travel inside a struct, so other columns may have any name.
+    empty mix. Other columns may have any name.
+
+    The plan is made on sizes alone. A row goes by two hashes of all its columns, 128 bits, so that
+    its text moves once, to meet the words that the mix takes of it.
     """
 
-    def __init__(self, docs: DataFrame, rules: MixRules = MixRules(), with_text: bool = False):
+    def __init__(self, docs: DataFrame, rules: MixRules = MixRules()):
         shared_dir(docs.sparkSession)
-        self.docs, self.rules, self.with_text = docs, rules, with_text
-        carried = F.struct(*(F.col(f"`{c}`") for c in docs.columns)) if with_text else F.struct("doc_id")
-        rows = docs.select(
-            carried.alias("row"), "source", word_count(F.col("text")).alias("size"), F.xxhash64("doc_id", "text").alias("place")
-        )
-        if not with_text:
-            rows = rows.checkpoint()
+        self.docs, self.rules = docs, rules
+        rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), *self._keys()).checkpoint()
         sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
         self.targets = source_targets(sizes.select("source", "source_size"), rules).checkpoint()
         total = sizes.agg(F.sum("source_size").alias("words"), F.count("*").alias("sources"), F.sum("n").alias("rows")).first()
@@ -121,66 +119,83 @@ class Mix:
         self.slots = draw_slots(self.targets, self.block_words, rules)
         self.rows = self._stream(rows, parts=1 + (total.rows or 0) // 2000)
 
+    def _keys(self) -> list[Column]:
+        return [row_hash(self.docs).alias("key"), row_hash(self.docs, F.lit(1)).alias("key2")]
+
     def _stream(self, rows: DataFrame, parts: int) -> DataFrame:
         """`rows` with their source's columns and `start`, the number of words before them in its stream."""
         key = lambda c: F.struct(c.isNull(), F.coalesce(c, F.lit("")))
         targets = broadcast_if_small(self.targets.withColumnRenamed("source", "named"), 100_000)
-        rows = rows.join(targets, key(F.col("source")) == key(F.col("named"))).drop("named").withColumn("part", F.pmod("place", F.lit(parts)))
+        rows = rows.join(targets, key(F.col("source")) == key(F.col("named"))).drop("named").withColumn("part", F.pmod("key", F.lit(parts)))
         before = Window.partitionBy("number").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
         lengths = (
             rows.groupBy("number", "part").agg(F.sum("size").alias("part_size"))
             .select("number", "part", F.coalesce(F.sum("part_size").over(before), F.lit(0)).alias("part_start")).checkpoint()
         )
-        inside = Window.partitionBy("number", "part").orderBy("place", "row.doc_id").rowsBetween(Window.unboundedPreceding, 0)
+        inside = Window.partitionBy("number", "part").orderBy("key", "key2").rowsBetween(Window.unboundedPreceding, 0)
         return (
             rows.withColumn("upto", F.sum("size").over(inside))
             .join(broadcast_if_small(lengths, 200_000), ["number", "part"])
             .withColumn("start", F.col("part_start") + F.col("upto") - F.col("size"))
-            .drop("part", "part_start", "upto", "place")
+            .drop("part", "part_start", "upto")
         )
 
-    def _blocks(self) -> Column:
-        """The numbers of the blocks that a row with words reaches into."""
+    def _parts(self) -> DataFrame:
+        """A row for each block that a row with words reaches into, with its words from `first` up to `end`."""
         at = lambda word: F.floor(word / self.block_words)
-        return F.sequence(at(F.col("start")), at(F.col("start") + F.col("size") - 1))
+        edge = F.col("block") * self.block_words - F.col("start")
+        return (
+            self.rows.where("size > 0")
+            .withColumn("block", F.explode(F.sequence(at(F.col("start")), at(F.col("start") + F.col("size") - 1))))
+            .withColumn("first", F.greatest(edge, F.lit(0)).cast("int")).withColumn("end", F.least(edge + self.block_words, "size").cast("int"))
+        )
 
     def word_counts(self) -> DataFrame:
         """Per input row: doc_id, source, size, source_size, target, and `taken`, the words the mix takes of it."""
-        shown = ("source", "size", "source_size", "target")
+        shown = ("doc_id", "source", "size", "source_size", "target")
         times = self.slots.groupBy("number", "block").agg(F.count("*").alias("times"))
-        edge = F.col("block") * self.block_words
-        overlap = F.least(F.col("start") + F.col("size"), edge + self.block_words) - F.greatest("start", edge)
         taken = (
-            self.rows.where("size > 0").withColumn("block", F.explode(self._blocks()))
-            .join(broadcast_if_small(times.checkpoint(), 200_000), ["number", "block"], "left")
-            .groupBy(F.col("row.doc_id").alias("doc_id"), *shown, "number", "start")
-            .agg(F.sum(overlap * F.coalesce("times", F.lit(0))).alias("taken"))
+            self._parts().join(broadcast_if_small(times.checkpoint(), 200_000), ["number", "block"], "left")
+            .groupBy(*shown, "number", "start")
+            .agg(F.sum((F.col("end") - F.col("first")) * F.coalesce("times", F.lit(0))).alias("taken"))
         )
-        empty = self.rows.where("size = 0").select("row.doc_id", *shown, F.lit(0).cast("long").alias("taken"))
-        return taken.select("doc_id", *shown, "taken").union(empty)
+        empty = self.rows.where("size = 0").select(*shown, F.lit(0).cast("long").alias("taken"))
+        return taken.select(*shown, "taken").union(empty)
 
-    def documents(self) -> DataFrame:
+    def documents(self, shard: str | None = None) -> DataFrame:
         """The mix itself, with the columns of the input: a row for each taken block's part of a document.
 
         A document inside one block stays whole; others are cut between words, with the white space
-        before a word. `n_chars`, if there is one, is the new text's length.
+        before a word. `n_chars`, if there is one, is the new text's length. `shard` names a further
+        column for the output shard that the part was drawn for.
         """
-        text, size = F.col("row.text"), F.col("size")
+        taken = (
+            self._parts().join(broadcast_if_small(self.slots.checkpoint(), 200_000), ["number", "block"])
+            .groupBy("key", "key2", "start", "size")
+            .agg(F.collect_list(F.struct("first", "end", "shard")).alias("parts"))
+        )
+        # Wholly equal rows have an entry each in `taken`, so just one of them brings the text.
+        equal = Window.partitionBy("key", "key2").orderBy("key")
+        texts = (
+            self.docs.select(F.struct(*(F.col(f"`{c}`") for c in self.docs.columns)).alias("row"), *self._keys())
+            .withColumn("repeated", F.lag(F.lit(True)).over(equal)).where("repeated is null")
+        )
+        text = F.col("row.text")
 
-        def pieces(words: Column) -> Column:
-            first = lambda b: F.greatest(b * self.block_words - F.col("start"), F.lit(0))
-            end = lambda b: F.least((b + 1) * self.block_words - F.col("start"), size)
-            cut = lambda b: F.array_join(F.slice(words, (first(b) + 1).cast("int"), (end(b) - first(b)).cast("int")), "")
-            return F.transform(self._blocks(), lambda b: F.struct(b.alias("block"), cut(b).alias("text")))
+        def pieces(cut) -> Column:
+            return F.transform("parts", lambda p: F.struct(cut(p["first"], p["end"]).alias("text"), p["shard"].alias("shard")))
 
-        whole = F.array(F.struct(F.element_at(self._blocks(), 1).alias("block"), text.alias("text")))
-        # The one-element array gives the words a name, so that they are found once for all blocks.
-        cut = F.element_at(F.transform(F.array(F.regexp_extract_all(text, F.lit(SPACED_WORD), F.lit(0))), pieces), 1)
+        whole = pieces(lambda first, end: text)
+        # The one-element array gives the words a name, so that they are found once for all parts.
+        split = F.array(F.regexp_extract_all(text, F.lit(SPACED_WORD), F.lit(0)))
+        cut = F.transform(split, lambda words: pieces(lambda first, end: F.array_join(F.slice(words, first + 1, end - first), "")))
+        is_whole = F.col("parts")[0]["end"] - F.col("parts")[0]["first"] == F.col("size")
         new = {"text": F.col("piece.text"), "n_chars": F.length("piece.text").cast("long")}
         return (
-            self.rows.where("size > 0")
-            .select("row", "number", F.explode(F.when(F.size(self._blocks()) == 1, whole).otherwise(cut)).alias("piece"))
-            .withColumn("block", F.col("piece.block"))
-            .join(broadcast_if_small(self.slots.checkpoint(), 1_000_000), ["number", "block"])
-            .select(*(new.get(c, F.col("row").getField(c)).alias(c) for c in self.docs.columns))
+            texts.join(taken, ["key", "key2"])
+            .select("row", F.explode(F.when(is_whole, whole).otherwise(F.element_at(cut, 1))).alias("piece"))
+            .select(
+                *(new.get(c, F.col("row").getField(c)).alias(c) for c in self.docs.columns),
+                *([F.col("piece.shard").alias(shard)] if shard else []),
+            )
         )

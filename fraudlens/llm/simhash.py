@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from fraudlens.llm.common import free_name, text_runs
+from fraudlens.llm.common import free_name, row_hash, text_runs
 from fraudlens.operators.components import connected_components
 from fraudlens.warehouse import shared_dir
 
@@ -177,7 +177,7 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -
     """
     shared_dir(docs.sparkSession)
     row = free_name(docs, "row_hash")
-    marked = docs.withColumn(row, F.xxhash64(*(F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("\0")) for c in docs.columns)))
+    marked = docs.withColumn(row, row_hash(docs))
     prints = marked.select("doc_id", F.col(row).alias("row"), simhash(F.col("text"), shingle).alias("fingerprint")).checkpoint()
     best = lambda: F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row"))
     kept = (

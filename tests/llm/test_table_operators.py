@@ -98,19 +98,22 @@ def test_mix_meets_its_targets(spark, sf):
 
 def test_mixed_documents_hold_the_counted_words(spark):
     docs = spark.createDataFrame(
-        [(i, f" w{i}\n" + " ".join(f"w{i}.{j}" for j in range(i)), "ab"[i % 2], i) for i in range(40)] + [(50, None, None, 1), (51, "", "a", 1), (51, "", "a", 1)],
+        [(i, f" w{i}\n" + " ".join(f"w{i}.{j}" for j in range(i)), "ab"[i % 2], i) for i in range(40)] + [(39, " w39\n" + "w39.0 " * 20, "b", 1)] * 3 + [(50, None, None, 1), (51, "", "a", 1), (51, "", "a", 1)],
         "doc_id long, text string, source string, block int",
     )
     rules = mix.MixRules(block_words=7)
-    counts = {r.doc_id: r.taken for r in mix.Mix(docs, rules).word_counts().collect()}
-    mixed = mix.Mix(docs, rules, with_text=True).documents()
+    counts = Counter()
+    for r in mix.Mix(docs, rules).word_counts().collect():
+        counts[r.doc_id] += r.taken
+    mixed = mix.Mix(docs, rules).documents()
     assert mixed.columns == docs.columns
     words = Counter(w for r in mixed.collect() for w in r.text.split())
     taken = Counter()
     for w, n in words.items():
         taken[int(w[1:].split(".")[0])] += n
     assert {d: n for d, n in counts.items() if n} == dict(taken)
-    assert mix.Mix(docs.limit(0)).word_counts().count() == 0
+    assert mix.Mix(docs, rules).documents(shard="part of").columns == [*docs.columns, "part of"]
+    assert mix.Mix(docs.limit(0)).word_counts().count() == 0 and mix.Mix(docs.limit(0)).documents().count() == 0
 
 
 @pytest.mark.parametrize("size", [1, 2, 3, 10, 97, 1000])
