@@ -64,7 +64,7 @@ class BytePairEncoder:
     The file must be byte-level BPE in which each merge makes a token of its own.
     """
 
-    def __init__(self, file: bytes, remember: int = 600_000):
+    def __init__(self, file: bytes, remember: int = 150_000):
         spec = json.loads(file)
         model, letters = spec["model"], byte_letters()
         if model["type"] != "BPE" or spec["normalizer"] or len({"".join(m) for m in model["merges"]}) != len(model["merges"]):
