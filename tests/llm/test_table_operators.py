@@ -208,6 +208,21 @@ def test_rejected_templates_block_unlabelled_pages(spark):
     assert {r.verdict for r in found} == {"block"} and sum(r.rule is None for r in found) == 5
 
 
+@pytest.mark.parametrize("sections, blocked, pages", [(30, 2, 100), (30, 16, 10), (300, 2, 4)])
+def test_blocked_sections_leave_the_others_allowed(spark, sections, blocked, pages):
+    rules = [urls.UrlRule(f"net/s{s}/", "block") for s in range(blocked)]
+    rows = [(s, f"http://h.net/s{s}/{i}") for s in range(sections) for i in range(pages)]
+    found = urls.filter_urls(spark.createDataFrame(rows, "page_id long, url string"), rules).collect()
+    assert len(found) == len(rows) and all(r.verdict == ("block" if r.page_id < blocked else "allow") for r in found)
+
+
+def test_few_blocked_pages_leave_their_section_allowed(spark):
+    rules = [urls.UrlRule("net/shop/a", "block")]
+    rows = [(i, f"http://h.net/shop/{'a' if i < 10 else 'b'}{i}") for i in range(100)]
+    found = urls.filter_urls(spark.createDataFrame(rows, "page_id long, url string"), rules).collect()
+    assert {r.page_id for r in found if r.verdict == "block"} == set(range(10))
+
+
 def test_pipeline_keeps_clean_documents(spark):
     root = sf_dir()
     docs, kept = read(spark, root, "documents"), {}
