@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudlens.llm.common import WORD, broadcast_if_small, row_hash
+from fraudlens.llm.common import WORD, broadcast_if_small, free_name, row_hash
 from fraudlens.warehouse import shared_dir
 
 SPACED_WORD = r"[\x20\x09-\x0D]*" + WORD
@@ -166,11 +166,14 @@ class Mix:
         """The mix itself, with the columns of the input: a row for each taken block's part of a document.
 
         A document inside one block stays whole; others are cut between words, with the white space
-        before a word. `n_chars`, if there is one, is the new text's length. `shard` names a further
-        column for the output shard that the part was drawn for.
+        before a word. `n_chars`, if there is one, is the new text's length. Each partition is an output
+        shard, with the parts that were drawn for it, and is written as such; `shard` names a further
+        column for the shard's number.
         """
+        slots = self.slots.checkpoint()
+        shards = 1 + (slots.agg(F.max("shard")).first()[0] or 0)
         taken = (
-            self._parts().join(broadcast_if_small(self.slots.checkpoint(), 200_000), ["number", "block"])
+            self._parts().join(broadcast_if_small(slots, 200_000), ["number", "block"])
             .groupBy("key", "key2", "start", "size")
             .agg(F.collect_list(F.struct("first", "end", "shard")).alias("parts"))
         )
@@ -191,11 +194,14 @@ class Mix:
         cut = F.transform(split, lambda words: pieces(lambda first, end: F.array_join(F.slice(words, first + 1, end - first), "")))
         is_whole = F.col("parts")[0]["end"] - F.col("parts")[0]["first"] == F.col("size")
         new = {"text": F.col("piece.text"), "n_chars": F.length("piece.text").cast("long")}
-        return (
+        drawn = shard or free_name(self.docs, "shard")
+        mixed = (
             texts.join(taken, ["key", "key2"])
             .select("row", F.explode(F.when(is_whole, whole).otherwise(F.element_at(cut, 1))).alias("piece"))
             .select(
                 *(new.get(c, F.col("row").getField(c)).alias(c) for c in self.docs.columns),
-                *([F.col("piece.shard").alias(shard)] if shard else []),
+                F.col("piece.shard").alias(drawn),
             )
+            .repartitionById(shards, F.col(f"`{drawn}`").cast("int"))
         )
+        return mixed if shard else mixed.drop(drawn)

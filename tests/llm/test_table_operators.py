@@ -116,6 +116,20 @@ def test_mixed_documents_hold_the_counted_words(spark):
     assert mix.Mix(docs.limit(0)).word_counts().count() == 0 and mix.Mix(docs.limit(0)).documents().count() == 0
 
 
+def test_mixed_documents_are_written_in_their_shards(spark, tmp_path):
+    docs = spark.createDataFrame([(i, f"w{i} " * 30, "ab"[i % 2]) for i in range(200)], "doc_id long, text string, source string")
+    mixed = mix.Mix(docs, mix.MixRules(block_words=30, shard_blocks=50))
+    want = Counter((r.part, r.doc_id, r.text) for r in mixed.documents(shard="part").collect())
+    mixed.documents().write.parquet(str(tmp_path / "mix"))
+    files = {}
+    for r in spark.read.parquet(str(tmp_path / "mix")).withColumn("file", F.input_file_name()).collect():
+        files.setdefault(r.file, Counter())[r.doc_id, r.text] += 1
+    shards = {}
+    for (part, *row), n in want.items():
+        shards.setdefault(part, Counter())[tuple(row)] = n
+    assert len(shards) == 6 and [files[f] for f in sorted(files)] == [shards[s] for s in sorted(shards)]
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 10, 97, 1000])
 def test_permutations(spark, size):
     moved = spark.range(size).select("id", mix.permuted(F.col("id"), F.lit(size).cast("long"), F.lit(9)).alias("to")).toPandas()
