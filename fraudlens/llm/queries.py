@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlens.llm import bpe, language, mix, neighbours, quality, simhash, token_counts, topk, toxicity, urls
+from fraudlens.llm import bpe, language, mix, neighbours, odd_sketch, quality, simhash, token_counts, topk, toxicity, urls, whitening
 from fraudlens.llm.common import fold_of, read
 
 BPE_FILE, RANK_FILE = "byte_bpe_50k.json", "byte_bpe_50k.tiktoken"
@@ -97,3 +97,13 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     good = read(spark, root, "labels").select("doc_id", F.col("quality").alias("good"))
     docs = read(spark, root, "documents").select("doc_id", "text", "source", "lang")
     return quality.score_quality(docs, good).select("doc_id", "quality", (F.col("quality") >= 0.5).alias("keep"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's 32 leading principal components, scaled to unit variance."""
+    return whitening.whiten(read(spark, root, "embeddings"), components=32).withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Group of every document by its distinct four-word shingles, at least 80 per cent of them in common."""
+    return odd_sketch.minhash_duplicates(read(spark, root, "documents"), shingle=4, percent=80)
