@@ -16,6 +16,7 @@ from fraudlens.plans import (
     audits,
     baseline,
     behaviour,
+    deliveries,
     executive,
     investigation,
     merchant,
@@ -351,3 +352,19 @@ def channel_switch_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 def detection_dates(spark: SparkSession, root: str) -> DataFrame:
     return scoring.detection_dates(_wh(spark, root))
+
+
+def impossible_travel(spark: SparkSession, root: str) -> DataFrame:
+    return anomaly.impossible_travel(_wh(spark, root))
+
+
+def compromise_points(spark: SparkSession, root: str) -> DataFrame:
+    return merchant.compromise_points(_wh(spark, root))
+
+
+def delivery_tier_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Take the next delivery into a scored copy of the warehouse under the shared folder; whose tier changed."""
+    scored = deliveries.ScoredWarehouse(_wh(spark, root), warehouse.scratch_path(spark, "scored"))
+    scored.start()
+    scored.deliver(1, warehouse.read_feed_lines(spark, root))
+    return scored.tier_changes(1)

@@ -218,6 +218,22 @@ def global_rank(
     return joined.drop("_rank_value")
 
 
+def _slices_with_context(df: DataFrame, entity: str, ts: str, reach_seconds: int, reaches_per_slice: int) -> DataFrame:
+    """Cut histories into time slices in which each row finds all rows of its entity up to `reach_seconds` earlier.
+
+    Slices are `reaches_per_slice` reaches wide; the rows of a slice's last reach are also copied to the next slice
+    as context, with `_own` false. So no entity's history is gathered in one task, and nothing is joined.
+    Rows need a timestamp. Adds `_ek`, `_en` and `_sk`, which name the slice.
+    """
+    width = reach_seconds * reaches_per_slice
+    keyed = _slice_keys(df, entity, ts, width)
+    reaches_next = F.pmod(epoch_micros(ts), F.lit(width * 1_000_000)) >= (width - reach_seconds) * 1_000_000
+    copy = lambda slice_id, own: F.struct(slice_id.alias("_sk"), F.lit(own).alias("_own"))
+    here, after = copy(F.col("_sk"), True), copy(F.col("_sk") + 1, False)
+    both = keyed.withColumn("_copies", F.when(reaches_next, F.array(here, after)).otherwise(F.array(here))).drop("_sk")
+    return both.select("*", F.inline("_copies")).drop("_copies")
+
+
 def trailing_window(
     df: DataFrame,
     entity: str,
@@ -228,22 +244,60 @@ def trailing_window(
 ) -> DataFrame:
     """Aggregates over the same entity's rows in the `window_seconds` up to each row (inclusive).
 
-    Rows need a timestamp. Histories are cut into slices `windows_per_slice` windows wide; the
-    rows of a slice's last window are also copied to the next slice as context, so a window over
-    (entity, slice) sees every row of a full trailing window without gathering an entity's
-    history in one task. Rows at the same instant are inside each other's windows.
+    Rows need a timestamp. Rows at the same instant are inside each other's windows.
     """
-    width = window_seconds * windows_per_slice
-    keyed = _slice_keys(df, entity, ts, width)
-    reaches_next = F.pmod(epoch_micros(ts), F.lit(width * 1_000_000)) >= (width - window_seconds) * 1_000_000
-    copy = lambda slice_id, own: F.struct(slice_id.alias("_sk"), F.lit(own).alias("_own"))
-    here, after = copy(F.col("_sk"), True), copy(F.col("_sk") + 1, False)
-    both = keyed.withColumn("_copies", F.when(reaches_next, F.array(here, after)).otherwise(F.array(here))).drop("_sk")
-    both = both.select("*", F.inline("_copies")).drop("_copies")
     w = (
         Window.partitionBy("_ek", "_en", "_sk")
         .orderBy(epoch_micros(ts))
         .rangeBetween(-window_seconds * 1_000_000, 0)
     )
+    both = _slices_with_context(df, entity, ts, window_seconds, windows_per_slice)
     out = both.withColumns({name: agg.over(w) for name, agg in aggregates.items()}).where(F.col("_own"))
     return out.drop("_ek", "_en", "_sk", "_own")
+
+
+def recent_previous_rows(
+    df: DataFrame,
+    entity: str,
+    ts: str,
+    tiebreak: Sequence[str],
+    within_seconds: int,
+    reaches_per_slice: int = 24,
+    prefix: str = "prev_",
+) -> DataFrame:
+    """Each row whose entity's previous row is at most `within_seconds` earlier, with that row's values.
+
+    The order is by `ts` and then the tie-breakers, as in `previous_rows`, whose close pairs these are; looking no
+    further back takes one pass and one shuffle. Rows without a timestamp have no place in it.
+    """
+    order_cols = list(dict.fromkeys([ts, *tiebreak]))
+    w = Window.partitionBy("_ek", "_en", "_sk").orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
+    sliced = _slices_with_context(df.where(F.col(ts).isNotNull()), entity, ts, within_seconds, reaches_per_slice)
+    pairs = sliced.withColumns({f"{prefix}{c}": F.lag(c).over(w) for c in order_cols})
+    close = epoch_micros(ts) - epoch_micros(f"{prefix}{ts}") <= within_seconds * 1_000_000
+    return pairs.where(F.col("_own") & close).drop("_ek", "_en", "_sk", "_own")
+
+
+def trailing_distinct(
+    df: DataFrame, entity: str, ts: str, value: str, window_micros: int, out: str, windows_per_slice: int = 24
+) -> DataFrame:
+    """The number of different `value`s among the entity's rows in the `window_micros` up to each row (inclusive).
+
+    Each value counts from one of its rows until the next one or until it falls out of the window, so a running sum of
+    these beginnings and ends is the exact count: the work grows with the rows, however many share a window. Rows
+    need a timestamp and a value; those at the same instant are inside each other's windows.
+    """
+    sliced = _slices_with_context(df, entity, ts, -(-window_micros // 1_000_000), windows_per_slice)
+    same = Window.partitionBy("_ek", "_en", "_sk", value).orderBy("_at")
+    ends = F.least(F.col("_at") + window_micros + 1, F.lead("_at").over(same))
+    step = lambda at, change, own: F.struct(F.col(at).alias("_at"), F.lit(change).alias("_step"), own.alias("_own"))
+    steps = F.array(step("_at", 1, F.col("_own")), step("_end", -1, F.lit(False)))
+    upto = Window.partitionBy("_ek", "_en", "_sk").orderBy("_at").rangeBetween(Window.unboundedPreceding, 0)
+    return (
+        sliced.withColumn("_at", epoch_micros(ts).cast("long"))
+        .repartition("_ek", "_en", "_sk")  # serves both windows
+        .withColumn("_end", ends).withColumn("_steps", steps).drop("_at", "_end", "_own")
+        .select("*", F.inline("_steps")).drop("_steps")
+        .withColumn(out, F.sum("_step").over(upto))
+        .where(F.col("_own")).drop("_ek", "_en", "_sk", "_at", "_step", "_own")
+    )

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudlens.functions.numeric import REPORT, mean2, pct2
+from fraudlens.functions.numeric import REPORT, mean2, pct2, ratio2
 from fraudlens.operators.aggregates import flag_profile, share_of_total
 from fraudlens.operators.enrich import enrich
 from fraudlens.operators.labels import yes_no
@@ -158,3 +158,45 @@ def country_risk(wh: Warehouse) -> DataFrame:
     )
     g = share_of_total(g, {"total_volume_pct": ("total_volume", 2)})
     return conform(g.orderBy(F.col("flagged_pct").desc(), F.col("country").asc_nulls_last()), COUNTRY_RISK)
+
+
+COMPROMISE_POINTS = (
+    "merchant_key bigint, merchant_name string, exposed_customers bigint, later_flagged_customers bigint, "
+    "later_flagged_pct decimal(22,2), lift decimal(22,2)"
+)
+
+
+def compromise_points(wh: Warehouse) -> DataFrame:
+    """Merchants where customers shopped before their first flagged transaction, to find where data was stolen.
+
+    A visit is clean if it lies before the customer's first flagged transaction anywhere, not at the same moment.
+    `exposed_customers` made a clean visit to the merchant, and `later_flagged_customers` of them were flagged
+    afterwards. `lift` compares that share with the one among all customers with a clean visit: well above 1, the merchant is
+    a likely point of compromise. Repeated rows change nothing.
+    """
+    when = F.col("transaction_datetime")
+    visits = (
+        wh.fact.where("customer_key is not null and transaction_datetime is not null")
+        .groupBy("customer_key", "merchant_key")
+        .agg(F.min(when).alias("first_visit"), F.min(F.when(F.col("is_flagged") == 1, when)).alias("flagged_at"))
+    )
+    # One row per customer and merchant, so a window over a customer is no longer than the merchant table.
+    customer = Window.partitionBy("customer_key")
+    clean = (
+        visits.withColumns({"first_flag": F.min("flagged_at").over(customer), "start": F.min("first_visit").over(customer)})
+        .where(F.col("first_flag").isNull() | (F.col("first_visit") < F.col("first_flag")))
+        .select("merchant_key", F.col("first_flag").isNotNull().alias("later"), (F.col("first_visit") == F.col("start")).alias("opening"), "customer_key")
+    )
+    per_merchant = clean.groupBy("merchant_key").agg(
+        F.count("*").alias("exposed_customers"), F.count_if("later").alias("later_flagged_customers")
+    )
+    everyone = clean.where("opening").select("customer_key", "later").distinct().agg(
+        F.count("*").alias("everyone"), F.count_if("later").alias("everyone_later")
+    )
+    share = F.col("later_flagged_customers") * everyone.select("everyone").scalar()
+    base = F.col("exposed_customers") * everyone.select("everyone_later").scalar()
+    found = per_merchant.where("merchant_key is not null").withColumns(
+        {"later_flagged_pct": pct2("later_flagged_customers", "exposed_customers"), "lift": ratio2(share, base)}
+    )
+    named = enrich(found, wh, merchant={"merchant_name": "merchant_name"})
+    return conform(named.orderBy(F.col("lift").desc_nulls_last(), "merchant_key"), COMPROMISE_POINTS)

@@ -221,12 +221,14 @@ WATCHLIST_HISTORY = "as_of_date date, customer_key bigint, total_risk_score int,
 def watchlist_history(wh: Warehouse, card: Scorecard = DEFAULT_SCORECARD) -> DataFrame:
     """Every customer's score and tier after each day with transactions, from their first day on.
 
-    A score holds until the customer's next active day. The days between are filled in from the
-    calendar of the fact, which is as long as the investigation, not as the fact.
+    A score holds until the customer's next active day. The days present in the fact are numbered, and the days
+    between are filled in by number, so that a wrong date far away adds one day and no more.
     """
-    days = wh.fact.select(F.col("transaction_date").alias("as_of_date")).where("as_of_date is not null").distinct()
-    last = F.date_add(days.agg(F.max("as_of_date")).scalar(), 1)
-    following = F.lead("transaction_date").over(Window.partitionBy("customer_key").orderBy("transaction_date"))
-    scores = daily_scores(wh, card).withColumn("until", F.date_sub(F.coalesce(following, last), 1))
-    every = scores.withColumn("as_of_date", F.explode(F.sequence("transaction_date", "until")))
-    return conform(every.join(days, "as_of_date", "left_semi"), WATCHLIST_HISTORY)
+    dates = wh.fact.select(F.col("transaction_date").alias("as_of_date")).where("as_of_date is not null").distinct()
+    days = dates.withColumn("day", F.row_number().over(Window.orderBy("as_of_date")))  # a calendar, not the fact
+    last = days.agg(F.max("day")).scalar()
+    following = F.lead("day").over(Window.partitionBy("customer_key").orderBy("day"))
+    scores = daily_scores(wh, card).join(days.withColumnRenamed("as_of_date", "transaction_date"), "transaction_date")
+    scores = scores.withColumn("until", F.coalesce(following - 1, last))
+    every = scores.withColumn("day", F.explode(F.sequence("day", "until")))
+    return conform(every.join(days, "day"), WATCHLIST_HISTORY)

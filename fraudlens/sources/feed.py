@@ -18,7 +18,7 @@ from fraudlens.sources.lines import parse_lines
 def parsed_feed(feed_lines: DataFrame) -> DataFrame:
     """Data lines (header lines dropped) with their typed fields and validity."""
     data = feed_lines.where(F.col("line_number") > 1)
-    return parse_lines(data, S.FACT_COLUMNS, line_col="line", flags=("is_flagged", "is_off_hours"))
+    return parse_lines(data, S.FACT_COLUMNS, line_col="line", flags=("is_flagged", "is_off_hours"), quoted_empty=False)
 
 
 def feed_rejects(feed_lines: DataFrame) -> DataFrame:

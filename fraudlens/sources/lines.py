@@ -6,7 +6,7 @@ executors inside whole-stage code generation, one pass over the input:
 - a trailing carriage return is dropped;
 - fields are split on commas outside double quotes, read from the left; quotes are removed
   wherever they stand, and a doubled quote inside quotes reads as one;
-- an empty unquoted field is NULL, a quoted empty field is the empty string;
+- an empty unquoted field is NULL; a quoted empty field is the empty string, or NULL too, as the source has it;
 - each non-empty field must parse as its column type: integers are an optional minus
   and digits within the column's range, money is an optional minus,
   digits and an optional fraction, rounded half away from zero and within its decimal
@@ -41,10 +41,11 @@ def split_fields(line: Column) -> Column:
     return F.when(text.contains('"'), quoted).otherwise(F.split(text, ",", -1))
 
 
-def field_value(raw: Column) -> Column:
-    """The text of a raw field: NULL when empty and unquoted, else without its quotes."""
+def field_value(raw: Column, quoted_empty: bool = True) -> Column:
+    """The text of a raw field without its quotes: NULL when empty, unless quoted and `quoted_empty`."""
     unquoted = F.replace(F.regexp_replace(raw, _QUOTED, "$1"), F.lit('""'), F.lit('"'))
-    return F.when(raw == "", F.lit(None).cast("string")).when(raw.contains('"'), unquoted).otherwise(raw)
+    value = F.when(raw.contains('"'), unquoted).otherwise(raw)
+    return F.when(raw != "", value) if quoted_empty else F.nullif(value, F.lit(""))
 
 
 def typed_value(text: Column, dtype: DataType) -> Column:
@@ -77,10 +78,11 @@ def parse_lines(
     columns: list[tuple[str, DataType, int | None]],
     line_col: str = "line",
     flags: tuple[str, ...] = (),
+    quoted_empty: bool = True,
 ) -> DataFrame:
     """Add `_field_count`, one typed column per declared column, `_bad_column` and `_valid`.
 
-    Columns in `flags` may only hold 0 or 1. `_bad_column` is NULL when the field count is wrong or every field is valid, else the
+    Columns in `flags` may only hold 0 or 1. With `quoted_empty`, `""` is an empty text and not NULL. `_bad_column` is NULL when the field count is wrong or every field is valid, else the
     first column (in declared order) whose field is invalid.
     """
     n = len(columns)
@@ -88,7 +90,7 @@ def parse_lines(
     # it and each line is split once, instead of once per field in every predicate.
     raw = lines.select("*", F.inline(F.array(F.struct(split_fields(F.col(line_col)).alias("_fields")))))
     raw = raw.withColumn("_field_count", F.size("_fields"))
-    texts = {f"_t_{name}": field_value(F.get(F.col("_fields"), i)) for i, (name, _, _) in enumerate(columns)}
+    texts = {f"_t_{name}": field_value(F.get(F.col("_fields"), i), quoted_empty) for i, (name, _, _) in enumerate(columns)}
     raw = raw.withColumns(texts)
     typed = {name: typed_value(F.col(f"_t_{name}"), dtype) for name, dtype, _ in columns}
     raw = raw.withColumns(typed)

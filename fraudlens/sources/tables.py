@@ -16,8 +16,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+#: The folders of a table that is written by month: yyyymm of the given date column, NULL for rows without a date.
+MONTH = "month_of_file"
+BY_MONTH = {"fact_transactions": "transaction_date"}
+
 _MANIFEST_SCHEMA = StructType([StructField("table_name", StringType()), StructField("path", StringType())])
 
 
@@ -50,6 +55,17 @@ def table_locations(spark: SparkSession, root: str) -> dict[str, str]:
     return {r.table_name: r.path for r in rows}
 
 
+def write_table(df: DataFrame, name: str, path: str) -> None:
+    """Write a table to a new folder, by month where it has a date, so that dated reads skip the other months' files."""
+    if name in BY_MONTH and not df.isEmpty():  # an empty table has no months, but still columns to be read
+        day = F.col(BY_MONTH[name])
+        # Rebalancing gives each month a few files of even size, and splits the large months.
+        df = df.withColumn(MONTH, F.year(day) * 100 + F.month(day)).hint("rebalance", MONTH)
+        df.write.mode("errorifexists").partitionBy(MONTH).parquet(path)
+    else:
+        df.write.mode("errorifexists").parquet(path)
+
+
 def publish(spark: SparkSession, root: str, frames: dict[str, DataFrame]) -> dict[str, str]:
     """Write each frame to a new folder, then commit a manifest naming them (others unchanged)."""
     root = root.rstrip("/")
@@ -58,7 +74,7 @@ def publish(spark: SparkSession, root: str, frames: dict[str, DataFrame]) -> dic
     written = {}
     for name, df in frames.items():
         path = f"{root}/tables/{name}/{version}"
-        df.write.mode("errorifexists").parquet(path)
+        write_table(df, name, path)
         written[name] = path
     manifest = {**current, **written}
     seqs = _sequences(spark, root, committed=False)

@@ -31,18 +31,18 @@ class BatchLedger:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _markers(self) -> dict[int, str]:
-        """The first complete marker of each committed batch."""
+    def _markers(self, only: int | None = None) -> dict[int, str]:
+        """The first complete marker of each committed batch, or of one batch."""
         fs, base = filesystem(self.spark, f"{self.root}/_commits")
         found: dict[int, str] = {}
         for status in sorted(fs.listStatus(base), key=lambda s: s.getPath().getName()) if fs.exists(base) else []:
             batch_id = int(status.getPath().getName().split("-")[0])
-            if batch_id not in found and fs.exists(filesystem(self.spark, f"{status.getPath()}/_SUCCESS")[1]):
+            if only in (None, batch_id) and batch_id not in found and fs.exists(filesystem(self.spark, f"{status.getPath()}/_SUCCESS")[1]):
                 found[batch_id] = str(status.getPath())
         return found
 
     def committed(self, batch_id: int) -> bool:
-        return batch_id in self._markers()
+        return batch_id in self._markers(batch_id)
 
     def commit(self, batch_id: int, outputs: dict[str, DataFrame]) -> None:
         """Write each output of a batch to a new folder, then commit the batch's marker."""
@@ -58,16 +58,16 @@ class BatchLedger:
             f"{self.root}/_commits/{batch_id:012d}-{attempt}"
         )
 
-    def paths(self, output: str) -> list[str]:
-        complete = list(self._markers().values())
+    def paths(self, output: str, batches: range | None = None) -> list[str]:
+        complete = [marker for batch_id, marker in self._markers().items() if batches is None or batch_id in batches]
         if not complete:
             return []
         markers = self.spark.read.schema(_MARKER_SCHEMA).json(complete)
         return [r.path for r in markers.where(markers.output == output).select("path").collect()]
 
-    def read(self, output: str, schema: StructType | str) -> DataFrame:
-        """Union of one output over all committed batches (empty when none)."""
-        paths = self.paths(output)
+    def read(self, output: str, schema: StructType | str, batches: range | None = None) -> DataFrame:
+        """Union of one output over all committed batches, or those in `batches` (empty when none)."""
+        paths = self.paths(output, batches)
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -87,8 +87,6 @@ def run_batches(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if ledger.committed(batch_id):
-            return
         ledger.commit(batch_id, outputs(batch))
 
     return run_handler(stream, handle, checkpoint, until_caught_up)

@@ -11,6 +11,7 @@ the fraud summary) and `release` drops it again.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 from collections.abc import Callable
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fraudlens import schema as S
-from fraudlens.sources.tables import filesystem, remove_own_folder, table_locations
+from fraudlens.sources.tables import BY_MONTH, MONTH, filesystem, remove_own_folder, table_locations
 
 
 class SchemaMismatch(ValueError):
@@ -52,7 +53,7 @@ class Warehouse:
         merchant: DataFrame | None = None,
         location: DataFrame | None = None,
         date: DataFrame | None = None,
-        loader: Callable[[str], DataFrame] | None = None,
+        loader: Callable[..., DataFrame] | None = None,
         spark: SparkSession | None = None,
     ):
         given = {"fact": fact, "customer": customer, "account": account, "merchant": merchant,
@@ -61,6 +62,21 @@ class Warehouse:
         self._loader = loader
         self._spark = spark
 
+    def between(self, first: dt.date, last: dt.date) -> Warehouse:
+        """The same warehouse with only the transactions posted from `first` to `last`, both included.
+
+        Every analysis can run on it. Of a fact written by month, the files of other months aren't read.
+        """
+
+        def restricted(name: str) -> DataFrame:
+            if name not in BY_MONTH:
+                return self.table(name)
+            if self._loader is not None:
+                return self._loader(name, (first, last))
+            return self.table(name).where(F.col(BY_MONTH[name]).between(first, last))
+
+        return Warehouse(loader=restricted, spark=self._spark)
+
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
             if self._loader is None:
@@ -88,7 +104,7 @@ def table_path(root: str, name: str) -> str:
 
 
 def _shape(st: StructType) -> list[tuple[str, str]]:
-    return [(f.name, f.dataType.simpleString()) for f in st.fields]
+    return [(f.name, f.dataType.simpleString()) for f in st.fields if f.name != MONTH]
 
 
 def check_schema(stored: StructType, name: str) -> None:
@@ -105,9 +121,12 @@ def read_table(
     name: str,
     check: bool = True,
     locations: dict[str, str] | None = None,
+    days: tuple[dt.date, dt.date] | None = None,
 ) -> DataFrame:
     """Read one warehouse table with its declared schema, after checking the stored one.
 
+    `days` limits a table with a date to the rows from the first to the last day.
+
     The table's location comes from the newest published manifest under `root`, if
     any, else it is `<root>/<name>.parquet`.
     """
@@ -120,7 +139,12 @@ def read_table(
             check_schema(spark.read.parquet(path).schema, name)
             if stamp is not None:
                 _CHECKED[(name, path)] = stamp
-    return spark.read.schema(S.table_schema(name)).parquet(path)
+    rows = spark.read.schema(S.table_schema(name)).parquet(path)
+    if days:
+        rows = rows.where(F.col(BY_MONTH[name]).between(*days))
+        if MONTH in rows.columns:
+            rows = rows.where(F.col(MONTH).between(*(100 * day.year + day.month for day in days)))
+    return rows.drop(MONTH)
 
 
 # Stored schemas already checked in this process: (table, path) -> file stamp.
@@ -152,7 +176,7 @@ def open_warehouse(
     views under their own names, for SQL in the same session.
     """
     locations = table_locations(spark, root)
-    wh = Warehouse(loader=lambda name: read_table(spark, root, name, check=check, locations=locations), spark=spark)
+    wh = Warehouse(loader=lambda name, days=None: read_table(spark, root, name, check=check, locations=locations, days=days), spark=spark)
     if register:
         for name in S.TABLE_ORDER:
             wh.table(name).createOrReplaceTempView(name)
