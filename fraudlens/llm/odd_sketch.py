@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.llm.common import text_runs
 from fraudlens.operators.components import connected_components
-from fraudlens.warehouse import shared_dir
+from fraudlens.warehouse import scratch_path, shared_dir
 
 #: Two sets of similarity 0.8 share all 5 samples of one of 48 bands but for a chance of 5 in a billion.
 BAND_ROWS, BANDS = 5, 48
@@ -75,17 +75,21 @@ def estimate(differing: np.ndarray) -> np.ndarray:
 
 
 def outward(count: int, near: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
-    """Links between `count` items that connect all that `near` does; it tells which of some items are near one."""
-    left, links = np.arange(count), []
+    """Pairs of `count` items that connect all that `near` does; it tells which of some items are near one.
+
+    Each item is paired with the one from which its group was first reached, which makes groups of items short to follow.
+    """
+    left, pairs = np.arange(count), []
     while len(left):
-        reached, left = [left[0]], left[1:]
+        start, left = left[0], left[1:]
+        reached = [start]
         while reached and len(left):
             one = reached.pop()
             close = near(one, left)
-            links += [(one, x) for x in left[close]]
+            pairs += [(start, x) for x in left[close]]
             reached += left[close].tolist()
             left = left[~close]
-    return links
+    return pairs
 
 
 def _as_links(ids: np.ndarray, links: list[tuple[int, int]]) -> pa.Table:
@@ -201,25 +205,28 @@ def minhash_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, mem
     Groups of candidates with over `members` members, or over `shingles` shingles in all, are spread over tasks.
     """
     shared_dir(docs.sparkSession)
-    prints = _prints(docs, shingle).checkpoint()
+    path = scratch_path(docs.sparkSession, "prints")
+    _prints(docs, shingle).write.parquet(path)  # a checkpoint would hash every text twice
+    prints = docs.sparkSession.read.parquet(path)
     sets = prints.where("id is not null").dropDuplicates(["id"]).checkpoint()
 
+    # Joins with a row for each set are merged: as broadcasts, their many small tables would crowd the Spark driver's memory.
     # Of buckets with the same members, one is enough.
     placed = sets.select("id", F.posexplode("bands").alias("band", "key"))
     buckets = placed.groupBy("band", "key").agg(
         F.count("*").alias("n"), F.min("id").alias("low"), F.max("id").alias("high"), F.bit_xor("id").alias("all")
     ).where("n > 1")
     chosen = buckets.groupBy("n", "low", "high", "all").agg(F.min(F.struct("band", "key")).alias("group"))
-    crowded = placed.join(chosen.select("group", "group.band", "group.key"), ["band", "key"]).select("group", "id")
+    crowded = placed.join(chosen.select("group", "group.band", "group.key").hint("merge"), ["band", "key"]).select("group", "id")
     candidates = group_links(
-        crowded.join(sets.select("id", F.col("sketch").alias("data")), "id").select("group", "id", F.lit(1).alias("weight"), "data"),
+        crowded.join(sets.select("id", F.col("sketch").alias("data")).hint("merge"), "id").select("group", "id", F.lit(1).alias("weight"), "data"),
         sketch_links(percent), members,
     )
 
     alike = connected_components(candidates).select(F.col("node").alias("id"), F.col("component").alias("group"))
     wanted = sets.join(alike, "id").select("group", "id", "n_shingles", F.col("doc_id").alias("from"), "text_hash")
     texts = docs.select("doc_id", F.col("text").alias("data"), F.xxhash64("text").alias("text_hash"))
-    compared = wanted.join(texts, (texts["text_hash"] == wanted["text_hash"]) & texts["doc_id"].eqNullSafe(wanted["from"]))
+    compared = wanted.hint("merge").join(texts, (texts["text_hash"] == wanted["text_hash"]) & texts["doc_id"].eqNullSafe(wanted["from"]))
     links = group_links(compared.select("group", "id", F.col("n_shingles").alias("weight"), "data"), text_links(percent, shingle), shingles)
 
     smallest = prints.where("id is not null").groupBy("id").agg(F.min("doc_id").alias("doc_id"))
@@ -229,6 +236,6 @@ def minhash_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, mem
     first = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     found = grouped.join(first, "component").select("id", "component_id")
     component = F.when(F.col("id").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return prints.join(found, "id", "left").select("doc_id", "n_shingles", component.alias("component_id")).withColumn(
+    return prints.join(found.hint("merge"), "id", "left").select("doc_id", "n_shingles", component.alias("component_id")).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id"))
     )
