@@ -85,32 +85,38 @@ def train_classifier(docs: DataFrame, labels: DataFrame, rows: int = 20_000) ->
     return fit_logistic(np.stack(found["x"]), found["good"].to_numpy(float))
 
 
-def _strength(groups: DataFrame) -> float:
-    """How many labels the prior is worth, from the spread of `good / n` between groups.
+def _strength(groups: DataFrame, least: float) -> float:
+    """How many labels the prior is worth, from the spread of `good / n` between groups of one parent.
 
-    One pass gives the sums of an analysis of variance; its intraclass correlation r gives
-    (1 - r) / r. Groups that differ no more than by chance give a very strong prior.
+    `groups` has n and good, and the same of each group's parent as all_n and all_good. One pass gives the sums of an
+    analysis of variance within the parents, so differences between parents don't count; its intraclass correlation r gives
+    (1 - r) / r. Groups that differ no more than by chance give a very strong prior. A few labels can't
+    show that groups differ, so the prior is never worth fewer than `least` labels.
     """
+    share = F.col("n") / F.col("all_n")
     s = groups.agg(
-        F.count("*").alias("k"), F.sum("n").alias("n"), F.sum("good").alias("good"),
-        F.sum(F.col("n") * F.col("n")).alias("nn"), F.sum(F.col("good") * F.col("good") / F.col("n")).alias("gg"),
+        F.count("*").alias("k"), F.sum(share).alias("parents"), F.sum("n").alias("n"), F.sum("good").alias("good"),
+        F.sum(F.col("n") * share).alias("nn"), F.sum(F.col("good") * F.col("good") / F.col("n")).alias("gg"),
+        F.sum(share * F.col("all_good") * F.col("all_good") / F.col("all_n")).alias("parent_gg"),
     ).first()
-    if not s.n or s.k < 2 or s.n <= s.k:
+    free = round((s.k or 0) - (s.parents or 0))
+    if free < 1 or s.n <= s.k:
         return 1e4
-    between = max(s.gg - s.good**2 / s.n, 0) / (s.k - 1)
+    between = max(s.gg - s.parent_gg, 0) / free
     within = max(s.good - s.gg, 1e-9) / (s.n - s.k)
-    size = (s.n - s.nn / s.n) / (s.k - 1)
+    size = (s.n - s.nn) / free
     r = min(max((between - within) / (between + (size - 1) * within), 1e-4), 0.99)
-    return (1 - r) / r
+    return max((1 - r) / r, least)
 
 
-def site_odds(docs: DataFrame, labels: DataFrame, host: str, path: str) -> DataFrame:
+def site_odds(docs: DataFrame, labels: DataFrame, host: str, path: str, least: float = 10.0) -> DataFrame:
     """Per host and path with labels: the log-odds its shrunk share of good documents adds.
 
+    A path's share leans on its host's, and that on the share of all, each as on `least` labels or more.
     Only counts per group are shuffled, so a site with most of the rows costs no more.
     Columns: host, path (NULL as ''), site_odds.
     """
-    key = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
+    key = lambda c: F.coalesce(F.col(f"`{c}`").cast("string"), F.lit(""))
     paths = (
         docs.select("doc_id", key(host).alias("host"), key(path).alias("path"))
         .join(labels.where("good is not null"), "doc_id")
@@ -120,8 +126,9 @@ def site_odds(docs: DataFrame, labels: DataFrame, host: str, path: str) -> DataF
     hosts = paths.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("good").alias("host_good"))
     total = paths.agg(F.sum("n").alias("n"), F.sum("good").alias("good")).first()
     overall = ((total.good or 0) + 1) / ((total.n or 0) + 2)
-    m_host = _strength(hosts.select(F.col("host_n").alias("n"), F.col("host_good").alias("good")))
-    m_path = _strength(paths)
+    everything = {"all_n": F.lit(total.n), "all_good": F.lit(total.good)}
+    m_host = _strength(hosts.select(F.col("host_n").alias("n"), F.col("host_good").alias("good")).withColumns(everything), least)
+    m_path = _strength(paths.join(hosts, "host").withColumnsRenamed({"host_n": "all_n", "host_good": "all_good"}), least)
     host_share = (F.col("host_good") + m_host * overall) / (F.col("host_n") + m_host)
     share = (F.col("good") + m_path * host_share) / (F.col("n") + m_path)
     return paths.join(hosts, "host").select(
@@ -145,14 +152,13 @@ def score_quality(
     name = free_name(docs, "quality")
     if weights is None:
         return docs.withColumn(name, F.lit(0.5))
-    sites = site_odds(docs, labels, host, path).select(
-        F.struct("host", "path").alias("_site_of_labels"), F.col("site_odds").alias("_site_odds")
-    )
-    key = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
-    here = F.struct(key(host).alias("host"), key(path).alias("path"))
-    odds = F.coalesce(F.col("_site_odds"), F.lit(0.0)) + evidence(text_features("text"), weights)
-    return docs.join(broadcast_if_small(sites, 100_000), here == F.col("_site_of_labels"), "left").select(
-        *(docs[c] for c in docs.columns), (1 / (1 + F.exp(-odds))).alias(name)
+    site = free_name(docs, "site")
+    sites = site_odds(docs, labels, host, path).select(F.struct("host", "path", "site_odds").alias(site))
+    key = lambda c: F.coalesce(F.col(f"`{c}`").cast("string"), F.lit(""))
+    here = (key(host) == F.col(site)["host"]) & (key(path) == F.col(site)["path"])
+    odds = F.coalesce(F.col(site)["site_odds"], F.lit(0.0)) + evidence(text_features("text"), weights)
+    return docs.join(broadcast_if_small(sites, 100_000), here, "left").select(
+        *(F.col(f"`{c}`") for c in docs.columns), (1 / (1 + F.exp(-odds))).alias(name)
     )
 
 

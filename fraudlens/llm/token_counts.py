@@ -9,6 +9,7 @@ characters, and of two with as many for the earlier one.
 from __future__ import annotations
 
 import base64
+import re
 from functools import cache
 
 import numpy as np
@@ -22,6 +23,8 @@ from fraudlens.llm.common import free_name, text_runs
 
 #: How the vocabularies split a text into words.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space so long that the tokenizer's pattern search would run out of stack; all but its last character is one word.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 SECTIONS = "array<struct<start: int, end: int, tokens: int>>"
 
 
@@ -34,10 +37,21 @@ def _encoding(file: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), size
 
 
+def token_ids(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of a whole text, however long its white space is."""
+    ids, done = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += encoding.encode_ordinary(text[done : run.start()])
+        ids += encoding._encode_single_piece(text[run.start() : end])
+        done = end
+    return ids + encoding.encode_ordinary(text[done:])
+
+
 def token_spans(text: str, data: np.ndarray, file: bytes) -> tuple[np.ndarray, np.ndarray]:
     """First character of each token and the one after its last; `data` is the text in UTF-8."""
     encoding, size = _encoding(file)
-    ends = np.cumsum(size[encoding.encode_ordinary(text)]) if text else np.zeros(0, np.int64)
+    ends = np.cumsum(size[token_ids(encoding, text)]) if text else np.zeros(0, np.int64)
     character = np.cumsum((data & 0xC0) != 0x80) - 1  # of each byte
     starts = np.concatenate([np.zeros(min(1, len(ends)), np.int64), ends[:-1]])
     return character[starts], character[ends - 1] + 1

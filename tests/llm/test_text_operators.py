@@ -138,6 +138,30 @@ def test_sparse_sites_lean_on_their_host(spark):
     assert odds["bad", "q"] < 0 < odds["fine", "q"]
 
 
+def test_one_contrary_label_moves_a_path_little(spark):
+    """Hosts differ here, and their paths do not: that difference must not count as one between paths."""
+    rows = [(i, "fine", "p" if i else "q", int(i > 0)) for i in range(300)] + [(i, "bad", "pq"[i % 2], 0) for i in range(300, 600)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, good int")
+    odds = {(r.host, r.path): r.site_odds for r in quality.site_odds(docs, docs.select("doc_id", "good"), "source", "lang").collect()}
+    assert odds["bad", "p"] < 0 < odds["fine", "q"] < odds["fine", "p"]
+
+
+def test_quality_with_clashing_and_dotted_columns(spark):
+    docs = odd_docs(spark).withColumns({"site": F.lit(1), "_site_odds": F.lit(2), "a.b": F.lit(3), "host": F.lit(4), "lang": F.lit("x")})
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("good"))
+    found = quality.score_quality(docs, labels)
+    assert found.columns[:-1] == docs.columns and found.count() == docs.count()
+
+
+def test_line_tokens_of_very_long_runs(spark):
+    runs = [" ", "\n", "\t", "\u3000", "a", "!"]
+    texts = [f"x{c * 300_000}{end}" for c in runs for end in ("", "y")] + ["x" + " " * 1_000_000 + "y"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    counted = token_counts.count_field_tokens(docs, ["text"], queries.vocabulary(queries.RANK_FILE), between="").select("doc_id", F.col("field_tokens")["text"].alias("n"))
+    encoded = docs.select("doc_id", F.size(bpe.encode(spark, F.col("text"), queries.vocabulary(queries.BPE_FILE))).alias("m"))
+    assert counted.join(encoded, "doc_id").where("n != m").count() == 0
+
+
 def test_quality_of_odd_rows(spark):
     docs = odd_docs(spark).withColumn("lang", F.lit(None).cast("string"))
     labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("good"))
