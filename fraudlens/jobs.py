@@ -368,3 +368,7 @@ def delivery_tier_changes(spark: SparkSession, root: str) -> DataFrame:
     scored.start()
     scored.deliver(1, warehouse.read_feed_lines(spark, root))
     return scored.tier_changes(1)
+
+
+def exposure_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return executive.exposure_rollup(_wh(spark, root))

@@ -189,3 +189,40 @@ def executive_kpis(wh: Warehouse, summary: DataFrame | None = None, labels: KpiL
         row = part.select(F.lit(i).alias("_pos"), F.lit(name).alias("metric"), "value")
         out = row if out is None else out.unionByName(row)
     return conform(out.orderBy("_pos"), EXECUTIVE_KPIS)
+
+
+EXPOSURE_ROLLUP = (
+    "all_channels int, all_countries int, all_months int, channel string, country string, year_number int, "
+    "month_number int, transactions bigint, customers bigint, flagged bigint, total_volume decimal(22,2), "
+    "flagged_volume decimal(22,2)"
+)
+
+
+def exposure_rollup(wh: Warehouse) -> DataFrame:
+    """Exposure by channel, transaction country and calendar month, with every subtotal and the grand total.
+
+    `all_channels`, `all_countries` and `all_months` are 1 where a row covers all values of that trait, which tells a
+    subtotal from the group of rows that lack it. Customers are counted anew for each row. The fact is
+    first summed up per customer and group, so the eight groupings copy those sums and not the fact.
+    """
+    amount, flagged = F.col("amount_usd"), F.col("is_flagged") == 1
+    rows = enrich(
+        wh.fact.select("channel", "location_key", "date_key", "customer_key", "is_flagged", "amount_usd"),
+        wh,
+        location={"country": "country"},
+        date={"year_number": "year_number", "month_number": "month_number"},
+    )
+    summed = rows.groupBy("channel", "country", F.struct("year_number", "month_number").alias("month"), "customer_key").agg(
+        F.count("*").alias("n"), F.count_if(flagged).alias("k"), F.sum(amount).alias("v"), F.sum(F.when(flagged, amount)).alias("fv")
+    )
+    g = summed.cube("channel", "country", "month").agg(
+        F.grouping("channel").alias("all_channels"),
+        F.grouping("country").alias("all_countries"),
+        F.grouping("month").alias("all_months"),
+        F.sum("n").alias("transactions"),
+        F.count_distinct("customer_key").alias("customers"),
+        F.sum("k").alias("flagged"),
+        F.sum("v").alias("total_volume"),
+        F.coalesce(F.sum("fv"), F.lit(0)).alias("flagged_volume"),
+    )
+    return conform(g.select("*", "month.*"), EXPOSURE_ROLLUP)
