@@ -137,9 +137,12 @@ def text_links(percent: int, shingle: int) -> Callable[[pa.Table], pa.Table]:
     return search
 
 
-def group_links(members: DataFrame, search: Callable[[pa.Table], pa.Table], limit: int, hubs: int = 16) -> DataFrame:
+def group_links(members: DataFrame, search: Callable[[pa.Table], pa.Table], limit: int, hubs: int = 16) -> tuple[DataFrame, DataFrame | None]:
     """Links (a, b) that connect, inside each `group`, all that `search` would link.
 
+    The first table has the links of groups searched whole, where every member is linked straight to the `a` of its
+    component; the second those of larger groups, if there are any.
+
     `members` has group, id, weight and data; `search` gets rows of one group. A group heavier than `limit` is
     dealt into parts, which share a few members, the hubs, so that what is alike mostly ends up connected. What
     is then left outside the group's largest component is searched once more, against every part.
@@ -150,7 +153,7 @@ def group_links(members: DataFrame, search: Callable[[pa.Table], pa.Table], limi
     links = run(members.where("parts = 1").select("group", "id", "data"), ["group"])
     large = members.where("parts > 1")
     if large.isEmpty():
-        return links
+        return links, None
 
     every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     columns = ["group", "part", "id", "data"]
@@ -168,7 +171,7 @@ def group_links(members: DataFrame, search: Callable[[pa.Table], pa.Table], limi
     asked = rest.join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("id", F.lit(2)), "blocks").cast("int")).withColumn("part", every)
     against = dealt.join(blocks, "group").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     across = run(asked.select("block", *columns).union(against.select("block", *columns)), ["group", "part", "block"])
-    return links.union(inside).union(across)
+    return links, inside.union(across)
 
 
 def _prints(docs: DataFrame, shingle: int) -> DataFrame:
@@ -218,19 +221,23 @@ def minhash_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, mem
     ).where("n > 1")
     chosen = buckets.groupBy("n", "low", "high", "all").agg(F.min(F.struct("band", "key")).alias("group"))
     crowded = placed.join(chosen.select("group", "group.band", "group.key").hint("merge"), ["band", "key"]).select("group", "id")
-    candidates = group_links(
+    candidates, more = group_links(
         crowded.join(sets.select("id", F.col("sketch").alias("data")).hint("merge"), "id").select("group", "id", F.lit(1).alias("weight"), "data"),
         sketch_links(percent), members,
     )
 
-    alike = connected_components(candidates).select(F.col("node").alias("id"), F.col("component").alias("group"))
+    alike = connected_components(candidates if more is None else candidates.union(more)).select(F.col("node").alias("id"), F.col("component").alias("group"))
     wanted = sets.join(alike, "id").select("group", "id", "n_shingles", F.col("doc_id").alias("from"), "text_hash")
     texts = docs.select("doc_id", F.col("text").alias("data"), F.xxhash64("text").alias("text_hash"))
     compared = wanted.hint("merge").join(texts, (texts["text_hash"] == wanted["text_hash"]) & texts["doc_id"].eqNullSafe(wanted["from"]))
-    links = group_links(compared.select("group", "id", F.col("n_shingles").alias("weight"), "data"), text_links(percent, shingle), shingles)
+    whole, split = group_links(compared.select("group", "id", F.col("n_shingles").alias("weight"), "data"), text_links(percent, shingle), shingles)
 
+    # Groups don't overlap here, so those searched whole are settled.
+    components = whole.select(F.col("b").alias("node"), F.col("a").alias("component"))
+    if split is not None:
+        components = components.union(connected_components(split))
     smallest = prints.where("id is not null").groupBy("id").agg(F.min("doc_id").alias("doc_id"))
-    grouped = smallest.join(connected_components(links), F.col("id") == F.col("node"), "left").select(
+    grouped = smallest.join(components, F.col("id") == F.col("node"), "left").select(
         "id", "doc_id", F.coalesce("component", "id").alias("component")
     ).checkpoint()
     first = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
