@@ -16,12 +16,16 @@ from fraudlens.plans import (
     audits,
     baseline,
     behaviour,
+    change_points,
     deliveries,
     executive,
     investigation,
     merchant,
     model,
+    network,
     profiles,
+    reach,
+    rules,
     scoring,
     trends,
     wide,
@@ -372,3 +376,26 @@ def delivery_tier_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def exposure_rollup(spark: SparkSession, root: str) -> DataFrame:
     return executive.exposure_rollup(_wh(spark, root))
+
+
+def risk_propagation(spark: SparkSession, root: str) -> DataFrame:
+    return network.risk_propagation(_wh(spark, root))
+
+
+def spend_change_points(spark: SparkSession, root: str) -> DataFrame:
+    return change_points.spend_change_points(_wh(spark, root))
+
+
+def reach_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Write the monthly summaries under the shared folder, and answer every span of months from them."""
+    path = warehouse.scratch_path(spark, "reach")
+    reach.monthly_reach(_wh(spark, root)).write.parquet(path)
+    return reach.reach_by_period(spark.read.parquet(path))
+
+
+def detection_rules(spark: SparkSession, root: str) -> DataFrame:
+    return rules.detection_rules(_wh(spark, root))
+
+
+def freeze_backtest(spark: SparkSession, root: str) -> DataFrame:
+    return rules.freeze_backtest(_wh(spark, root))
