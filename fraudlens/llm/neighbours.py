@@ -101,15 +101,29 @@ def fit(sample: np.ndarray, centroids: int, k: int, recall: float, tried: int =
     return index
 
 
+def visited_scores(vectors: np.ndarray, seen: np.ndarray, points: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """Inner products of queries with the points whose cell they look at, -inf elsewhere.
+
+    `column` is each point's centroid of the second half. Points are multiplied cell by cell, with the queries that see it.
+    """
+    scores = np.full((len(vectors), len(points)), -np.inf)
+    for cell in np.unique(column):
+        who, which = np.flatnonzero((seen >> cell) & 1), np.flatnonzero(column == cell)
+        # Rounded, so that equal vectors tie however the product was summed.
+        scores[np.ix_(who, which)] = np.round(vectors[who] @ points[which].T, 12)
+    return scores
+
+
 def nearest_neighbours(
-    rows: DataFrame, queries: DataFrame, k: int = 20, vector: str = "embedding", centroids: int = 16,
+    rows: DataFrame, queries: DataFrame, k: int = 20, vector: str = "embedding", centroids: int | None = None,
     recall: float = 0.97, sample: int = 10_000, part: int = 2048,
 ) -> DataFrame:
     """Each query's `k` neighbours found among `rows`: query_id, rank, vec_id, score (the inner product).
 
     Both tables have vec_id and `vector`; a query's own vec_id is no neighbour of it. Vectors that are NULL or
     zero, or hold a NULL, NaN or infinity, take no part. Of queries with one vec_id the smallest vector counts; repeated
-    rows are neighbours each. `recall` is the part of true neighbours to find, up to `centroids` = 62 are possible.
+    rows are neighbours each; an empty table has no neighbours. `recall` is the part of true neighbours to find. Each half has
+    `centroids` centroids, 62 at most; unset, twice the fourth root of the number of rows, so that cells get finer as the table grows.
     The index is fitted on about `sample` rows and holds all of them, in parts of about `part` rows.
     """
     shared_dir(rows.sparkSession)
@@ -118,7 +132,7 @@ def nearest_neighbours(
     fitted = np.array([r.v for r in bounded(valid, sample, "vec_id").orderBy(F.xxhash64("vec_id"), "v").toLocalIterator()])
     if not len(fitted):
         return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    index = fit(fitted, centroids, k, recall)
+    index = fit(fitted, centroids or min(62, round(2 * valid.count() ** 0.25)), k, recall)
     width = len(index.second)
 
     @F.arrow_udf(IntegerType())
@@ -141,9 +155,8 @@ def nearest_neighbours(
         for at in range(0, len(asked), 1024):
             some = asked.slice(at, 1024)
             own, vectors, seen = some.column("query_id").to_numpy(), matrix(some.column("v")), some.column("seen").to_numpy()
-            # Rounded, so that equal vectors tie however the product was summed.
-            scores = np.round(vectors @ points.T, 12)
-            scores[((seen[:, None] >> column) & 1 == 0) | (own[:, None] == ids)] = -np.inf
+            scores = visited_scores(vectors, seen, points, column)
+            scores[own[:, None] == ids] = -np.inf
             q, e = highest(scores, k)
             found.append((own[q], ids[e], np.einsum("ij,ij->i", vectors[q], points[e])))
         return tuple(map(np.concatenate, zip(*found)))
