@@ -7,7 +7,8 @@ index goes through a pseudorandom permutation of its source's blocks, once aroun
 any block is taken again, and the block with the resulting index is joined to it.
 
 Only built-in DataFrame functions are used. Streams are numbered in two steps, over hashed
-parts of a source and within each, so a source with most of the rows is never in one task.
+parts of a source and within each, so a source with most of the rows is never in one task. Equal
+rows are numbered as one run of words and then dealt out again, so neither is a row with most of the copies.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ from fraudlens.warehouse import shared_dir
 
 SPACED_WORD = r"[\x20\x09-\x0D]*" + WORD
 
+#: Copies of a row that one task handles together.
+COPIES = 1000
+
 
 @dataclass(frozen=True)
 class MixRules:
@@ -123,21 +127,30 @@ class Mix:
         return [row_hash(self.docs).alias("key"), row_hash(self.docs, F.lit(1)).alias("key2")]
 
     def _stream(self, rows: DataFrame, parts: int) -> DataFrame:
-        """`rows` with their source's columns and `start`, the number of words before them in its stream."""
+        """`rows` with their source's columns and `start`, the number of words before them in its stream.
+
+        `batch` tells apart the copies of a row that has more than a task should handle.
+        """
+        rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
         key = lambda c: F.struct(c.isNull(), F.coalesce(c, F.lit("")))
         targets = broadcast_if_small(self.targets.withColumnRenamed("source", "named"), 100_000)
         rows = rows.join(targets, key(F.col("source")) == key(F.col("named"))).drop("named").withColumn("part", F.pmod("key", F.lit(parts)))
         before = Window.partitionBy("number").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
         lengths = (
-            rows.groupBy("number", "part").agg(F.sum("size").alias("part_size"))
+            rows.groupBy("number", "part").agg(F.sum(F.col("size") * F.col("copies")).alias("part_size"))
             .select("number", "part", F.coalesce(F.sum("part_size").over(before), F.lit(0)).alias("part_start")).checkpoint()
         )
         inside = Window.partitionBy("number", "part").orderBy("key", "key2").rowsBetween(Window.unboundedPreceding, 0)
+        run = F.col("size") * F.col("copies")
+        batches = F.sequence(F.lit(0).cast("long"), F.floor((F.col("copies") - 1) / COPIES))
+        copies = F.sequence(F.col("batch") * COPIES, F.least((F.col("batch") + 1) * COPIES, "copies") - 1)
         return (
-            rows.withColumn("upto", F.sum("size").over(inside))
+            rows.withColumn("upto", F.sum(run).over(inside))
             .join(broadcast_if_small(lengths, 200_000), ["number", "part"])
-            .withColumn("start", F.col("part_start") + F.col("upto") - F.col("size"))
-            .drop("part", "part_start", "upto")
+            .withColumn("run_start", F.col("part_start") + F.col("upto") - run)
+            .withColumn("batch", F.explode(batches)).repartition("key", "batch").withColumn("copy", F.explode(copies))
+            .withColumn("start", F.col("run_start") + F.col("copy") * F.col("size"))
+            .drop("part", "part_start", "upto", "run_start", "copy")
         )
 
     def _parts(self) -> DataFrame:
@@ -162,6 +175,22 @@ class Mix:
         empty = self.rows.where("size = 0").select(*shown, F.lit(0).cast("long").alias("taken"))
         return taken.select(*shown, "taken").union(empty)
 
+    def _with_texts(self, taken: DataFrame) -> DataFrame:
+        """`taken` with the input row that each entry is of, as `row`.
+
+        Equal rows have an entry each in `taken`, so just one of them brings the text: one for all, or one for each batch
+        of a row with many copies.
+        """
+        texts = self.docs.select(F.struct(*(F.col(f"`{c}`") for c in self.docs.columns)).alias("row"), *self._keys())
+        once = lambda rows: rows.dropDuplicates(["key", "key2"])
+        many = self.rows.where(F.col("copies") > COPIES).groupBy("key", "key2").agg(F.max("batch").alias("last")).checkpoint()
+        if many.isEmpty():
+            return once(texts).join(taken, ["key", "key2"])
+        many = broadcast_if_small(many, 200_000)
+        few = once(texts.join(many, ["key", "key2"], "left_anti")).join(taken.where(F.col("copies") <= COPIES), ["key", "key2"])
+        batches = once(texts.join(many, ["key", "key2"])).withColumn("batch", F.explode(F.sequence(F.lit(0).cast("long"), "last")))
+        return few.unionByName(batches.drop("last").join(taken.where(F.col("copies") > COPIES), ["key", "key2", "batch"]))
+
     def documents(self, shard: str | None = None) -> DataFrame:
         """The mix itself, with the columns of the input: a row for each taken block's part of a document.
 
@@ -174,15 +203,9 @@ class Mix:
         shards = 1 + (slots.agg(F.max("shard")).first()[0] or 0)
         taken = (
             self._parts().join(broadcast_if_small(slots, 200_000), ["number", "block"])
-            .groupBy("key", "key2", "start", "size")
+            .groupBy("key", "key2", "batch", "copies", "start", "size")
             .agg(F.collect_list(F.struct("first", "end", "shard")).alias("parts"))
         )
-        # Wholly equal rows have an entry each in `taken`, so just one of them brings the text.
-        equal = Window.partitionBy("key", "key2").orderBy("key")
-        texts = (
-            self.docs.select(F.struct(*(F.col(f"`{c}`") for c in self.docs.columns)).alias("row"), *self._keys())
-            .withColumn("repeated", F.lag(F.lit(True)).over(equal)).where("repeated is null")
-        )
         text = F.col("row.text")
 
         def pieces(cut) -> Column:
@@ -196,7 +219,7 @@ class Mix:
         new = {"text": F.col("piece.text"), "n_chars": F.length("piece.text").cast("long")}
         drawn = shard or free_name(self.docs, "shard")
         mixed = (
-            texts.join(taken, ["key", "key2"])
+            self._with_texts(taken)
             .select("row", F.explode(F.when(is_whole, whole).otherwise(F.element_at(cut, 1))).alias("piece"))
             .select(
                 *(new.get(c, F.col("row").getField(c)).alias(c) for c in self.docs.columns),

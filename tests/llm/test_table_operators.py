@@ -116,6 +116,17 @@ def test_mixed_documents_hold_the_counted_words(spark):
     assert mix.Mix(docs.limit(0)).word_counts().count() == 0 and mix.Mix(docs.limit(0)).documents().count() == 0
 
 
+def test_a_row_with_half_of_all_copies_is_spread(spark):
+    docs = spark.range(6000).selectExpr("if(id < 3000, -1, id) doc_id", "if(id < 3000, 'same old text', concat('w', id, ' of ', id)) text", "'a' source")
+    planned = mix.Mix(docs, mix.MixRules(block_words=10))
+    tasks = planned.rows.where("doc_id = -1").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(t["count"] for t in tasks) == 3000 and planned.rows.groupBy("key", "batch").count().agg(F.max("count")).first()[0] == 1000
+    assert planned.rows.select("start").distinct().count() == 6000 and planned.rows.agg(F.max("start")).first()[0] == 3 * 5999
+    counts = planned.word_counts().groupBy((F.col("doc_id") < 0).alias("same")).agg(F.sum("taken").alias("n")).collect()
+    mixed = planned.documents().groupBy((F.col("doc_id") < 0).alias("same")).agg(F.sum(mix.word_count(F.col("text"))).alias("n")).collect()
+    assert set(map(tuple, counts)) == set(map(tuple, mixed)) and len(counts) == 2
+
+
 def test_mixed_documents_are_written_in_their_shards(spark, tmp_path):
     docs = spark.createDataFrame([(i, f"w{i} " * 30, "ab"[i % 2]) for i in range(200)], "doc_id long, text string, source string")
     mixed = mix.Mix(docs, mix.MixRules(block_words=30, shard_blocks=50))
@@ -185,6 +196,26 @@ def test_neighbours_found(spark):
     assert neighbours.nearest_neighbours(table.limit(0), table).count() == 0
 
 
+def test_only_visited_cells_are_scored():
+    draw = np.random.default_rng(4)
+    shares = []
+    for size in (1_000, 16_000):
+        points = np.repeat(draw.normal(size=(size // 50, 8)) * 3, 50, axis=0) + draw.normal(size=(size, 8)) * 0.1
+        index = neighbours.fit(points, round(2 * size**0.25), 20, 0.97)
+        cells = index.cells(points)
+        index.rows = np.bincount(cells, minlength=len(index.first) * len(index.second))
+        scored = 0
+        for query in points[::200]:
+            seen = index.visited(query)
+            for i in np.flatnonzero(seen):
+                near = cells // len(index.second) == i
+                scores = neighbours.visited_scores(query[None], seen[i : i + 1], points[near], cells[near] % len(index.second))
+                scored += np.isfinite(scores).sum()
+        shares.append(scored / len(points[::200]) / size)
+        assert shares[-1] < index.share + 0.1
+    assert shares[0] < 0.2 and shares[1] < 0.7 * shares[0]
+
+
 def test_the_walk_is_in_order():
     draw = np.random.default_rng(1)
     index = neighbours.MultiIndex(draw.normal(size=(5, 3)), draw.normal(size=(7, 4)))
