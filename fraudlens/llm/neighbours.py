@@ -115,7 +115,7 @@ def visited_scores(vectors: np.ndarray, seen: np.ndarray, points: np.ndarray, co
 
 
 def nearest_neighbours(
-    rows: DataFrame, queries: DataFrame, k: int = 20, vector: str = "embedding", centroids: int | None = None,
+    rows: DataFrame, queries: DataFrame, k: int = 20, vector: str = "embedding", centroids: int = 16,
     recall: float = 0.97, sample: int = 10_000, part: int = 2048,
 ) -> DataFrame:
     """Each query's `k` neighbours found among `rows`: query_id, rank, vec_id, score (the inner product).
@@ -123,7 +123,7 @@ def nearest_neighbours(
     Both tables have vec_id and `vector`; a query's own vec_id is no neighbour of it. Vectors that are NULL or
     zero, or hold a NULL, NaN or infinity, take no part. Of queries with one vec_id the smallest vector counts; repeated
     rows are neighbours each; an empty table has no neighbours. `recall` is the part of true neighbours to find. Each half has
-    `centroids` centroids, 62 at most; unset, twice the fourth root of the number of rows, so that cells get finer as the table grows.
+    `centroids` centroids, 62 at most; more make finer cells, of which clustered vectors need a smaller share, and longer walks.
     The index is fitted on about `sample` rows and holds all of them, in parts of about `part` rows.
     """
     shared_dir(rows.sparkSession)
@@ -132,7 +132,7 @@ def nearest_neighbours(
     fitted = np.array([r.v for r in bounded(valid, sample, "vec_id").orderBy(F.xxhash64("vec_id"), "v").toLocalIterator()])
     if not len(fitted):
         return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    index = fit(fitted, centroids or min(62, round(2 * valid.count() ** 0.25)), k, recall)
+    index = fit(fitted, centroids, k, recall)
     width = len(index.second)
 
     @F.arrow_udf(IntegerType())
