@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudlens.warehouse import shared_dir
+from fraudlens.warehouse import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,27 +17,25 @@ def connected_components(links: DataFrame) -> DataFrame:
     before each shuffle, so a node with very many links costs its task no more than others.
     `component` is one of the component's nodes; the links' order doesn't matter.
     """
-    shared_dir(links.sparkSession)
-    links = links.where("a != b").select("a", "b").checkpoint()
+    links = stored(links.where("a != b").select("a", "b"))
     members = links.select(F.col("a").alias("node")).union(links.select("b")).distinct().withColumn("component", F.col("node"))
     turn = 0
     while not links.isEmpty():
         turn += 1
         order = lambda c: F.struct(F.xxhash64(F.lit(turn), F.col(c)).alias("h"), F.col(c).alias("node"))
-        taken = (
+        taken = stored(
             links.select("a", order("b").alias("near")).union(links.select("b", order("a")))
             .groupBy(F.col("a").alias("old")).agg(F.min("near").alias("near"))
             .select("old", F.least("near", order("old")).getField("node").alias("new"))
-            .checkpoint()
         )
-        links = (
+        links = stored(
             links.join(taken.select(F.col("old").alias("a"), F.col("new").alias("from")), "a")
             .join(taken.select(F.col("old").alias("b"), F.col("new").alias("to")), "b")
             .where(F.col("from") != F.col("to"))
-            .select(F.least("from", "to").alias("a"), F.greatest("from", "to").alias("b")).distinct().checkpoint()
+            .select(F.least("from", "to").alias("a"), F.greatest("from", "to").alias("b")).distinct()
         )
-        members = (
+        members = stored(
             members.join(taken, members["component"] == taken["old"], "left")
-            .select("node", F.coalesce("new", "component").alias("component")).checkpoint()
+            .select("node", F.coalesce("new", "component").alias("component"))
         )
     return members

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.operators.components import connected_components
 from fraudlens.plans._output import conform
-from fraudlens.warehouse import Warehouse
+from fraudlens.warehouse import Warehouse, stored
 
 MULE_ACCOUNT_RINGS = (
     "account_key bigint, ring_id bigint, outside_users bigint, ring_accounts bigint, ring_users bigint, "
@@ -23,7 +23,7 @@ def mule_account_rings(wh: Warehouse) -> DataFrame:
     are never paired with each other. A ring has at least two accounts.
     """
     owners = wh.account.select("account_key", F.col("customer_key").alias("owner"))
-    pairs = (
+    pairs = stored(
         wh.fact.groupBy("account_key", "customer_key").agg(F.sum("amount_usd").alias("volume"))
         .join(owners, "account_key").where(F.col("customer_key") != F.col("owner"))
         .select("account_key", "customer_key", "volume")

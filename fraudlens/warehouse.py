@@ -254,6 +254,17 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 # --------------------------------------------------------------------------- intermediate results
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """`df` computed now, kept in a new folder of the shared one and read back.
+
+    Steps that build on each other in a loop need this instead of a checkpoint, which keeps the estimated size of
+    its plan. A join multiplies these estimates, so after some rounds they are numbers of millions of digits.
+    """
+    path = scratch_path(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # Folders of the results kept in this process, by session and view name.
 _KEPT: dict[tuple[str, str], str] = {}
 

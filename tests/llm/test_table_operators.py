@@ -40,6 +40,11 @@ def test_components_of_chains_and_stars(spark):
     assert len({(found[n], want[n]) for n in found}) == len(set(want.values()))
 
 
+def test_size_estimates_do_not_grow_with_the_rounds_of_a_search(spark):
+    found = connected_components(spark.createDataFrame([(i, i + 1) for i in range(60)], "a long, b long"))
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length() < 64
+
+
 def slow_fingerprint(text):
     lowered = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "")
     words = [w for w in "".join(" " if c in "\t\n\x0b\x0c\r" else c for c in lowered).split(" ") if w]
