@@ -15,7 +15,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     hash is smallest, nodes that took the same one become one node, and links inside it go. A
     round removes a constant share of the nodes, also of long chains. Minima are combined
     before each shuffle, so a node with very many links costs its task no more than others.
-    `component` is one of the component's nodes; the links' order doesn't matter.
+    `component` is one of the component's nodes; the links' order doesn't matter. Joins are merged,
+    so that no round's nodes are gathered by Spark's driver for a broadcast.
     """
     links = stored(links.where("a != b").select("a", "b"))
     members = links.select(F.col("a").alias("node")).union(links.select("b")).distinct().withColumn("component", F.col("node"))
@@ -29,13 +30,13 @@ def connected_components(links: DataFrame) -> DataFrame:
             .select("old", F.least("near", order("old")).getField("node").alias("new"))
         )
         links = stored(
-            links.join(taken.select(F.col("old").alias("a"), F.col("new").alias("from")), "a")
-            .join(taken.select(F.col("old").alias("b"), F.col("new").alias("to")), "b")
+            links.join(taken.select(F.col("old").alias("a"), F.col("new").alias("from")).hint("merge"), "a")
+            .join(taken.select(F.col("old").alias("b"), F.col("new").alias("to")).hint("merge"), "b")
             .where(F.col("from") != F.col("to"))
             .select(F.least("from", "to").alias("a"), F.greatest("from", "to").alias("b")).distinct()
         )
         members = stored(
-            members.join(taken, members["component"] == taken["old"], "left")
+            members.join(taken.hint("merge"), members["component"] == taken["old"], "left")
             .select("node", F.coalesce("new", "component").alias("component"))
         )
     return members
