@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
-from fraudlens.plans import anomaly, baseline, executive, merchant, scoring
+from fraudlens.plans import anomaly, audits, baseline, executive, merchant, scoring, wide
 
 
 def plan_of(df) -> str:
@@ -87,3 +89,7 @@ def test_command_line_writes_a_result(spark):
     assert main(["channel_share", sf_dir("0.001"), "--out", out, "--format", "json"]) == 0
     written = spark.read.json(out)
     assert written.count() >= 5 and "volume_pct" in written.columns
+
+
+def test_trailing_windows_are_cut_and_sorted_by_longs(wh):
+    assert "decimal(38,0)" not in plan_of(anomaly.velocity_windows(wh)).lower()
