@@ -90,8 +90,12 @@ def fact_consistency_audit(wh: Warehouse) -> DataFrame:
 
 
 def distinct_rows(wh: Warehouse) -> DataFrame:
-    """One row per distinct fact row (all eighteen columns, NULL equal to NULL)."""
-    return wh.fact.select(*S.FACT_NAMES).distinct()
+    """One row per distinct fact row (all eighteen columns, NULL equal to NULL).
+
+    Rows are dealt out by their key first: few are repeated, so a task that compared those it reads would
+    hold nearly all of them in memory and combine next to none.
+    """
+    return wh.fact.select(*S.FACT_NAMES).repartition("transaction_key").distinct()
 
 
 DUPLICATE_TRANSACTIONS = (

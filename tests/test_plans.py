@@ -93,3 +93,8 @@ def test_command_line_writes_a_result(spark):
 
 def test_trailing_windows_are_cut_and_sorted_by_longs(wh):
     assert "decimal(38,0)" not in plan_of(anomaly.velocity_windows(wh)).lower()
+
+
+def test_repeated_rows_are_compared_only_where_they_meet(wh):
+    text = plan_of(audits.dedup_transactions(wh))
+    assert text.rindex("Aggregate") < text.index("Exchange")
