@@ -1,14 +1,16 @@
 """The wide transaction table: every fact row with its dimension attributes, orphans kept.
 
-The three small fixed dimensions are broadcast by size; customers and accounts grow
-with the bank and are joined by shuffle, where adaptive execution splits the hot
-customer's partition (skew join) instead of giving it to one task. Every join is a left
-join on a unique dimension key, so the output has exactly the fact's rows.
+The three small fixed dimensions are broadcast by size. Customers and accounts grow with the bank, so
+their attributes are first looked up for each pair of an account and a customer that occurs. The fact is then joined
+with these pairs, in one shuffle of its own columns, where adaptive execution splits the hot customer's
+partition (skew join) instead of giving it to one task. Every join is a left join on a unique key, so the
+output has exactly the fact's rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fraudlens import schema as S
 from fraudlens.operators.enrich import enrich
@@ -25,8 +27,20 @@ ENRICH_TRANSACTIONS = ", ".join(f"{c} {t.simpleString()}" for c, t, _ in S.FACT_
 
 def enrich_transactions(wh: Warehouse) -> DataFrame:
     """Every fact row, unchanged, with customer, account, merchant, location and calendar attributes."""
+    pairs = enrich(
+        wh.fact.select("account_key", "customer_key").distinct(),
+        wh,
+        customer={
+            "full_name": "full_name",
+            "customer_country": "country",
+            "kyc_status": "kyc_status",
+            "customer_segment": "customer_segment",
+        },
+        account={"account_type": "account_type", "account_status": "account_status"},
+    ).withColumnsRenamed({"account_key": "_account", "customer_key": "_customer"})
+    same = F.col("account_key").eqNullSafe(F.col("_account")) & F.col("customer_key").eqNullSafe(F.col("_customer"))
     wide = enrich(
-        wh.fact,
+        wh.fact.join(pairs, same, "left"),
         wh,
         merchant={
             "merchant_name": "merchant_name",
@@ -36,13 +50,6 @@ def enrich_transactions(wh: Warehouse) -> DataFrame:
         },
         location={"location_country": "country", "is_high_risk_country": "is_high_risk_country"},
         date={"day_of_week": "day_of_week", "month_name": "month_name", "year_number": "year_number", "is_weekend": "is_weekend"},
-        customer={
-            "full_name": "full_name",
-            "customer_country": "country",
-            "kyc_status": "kyc_status",
-            "customer_segment": "customer_segment",
-        },
-        account={"account_type": "account_type", "account_status": "account_status"},
     )
     return conform(wide, ENRICH_TRANSACTIONS)
 
