@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from fraudlens.operators.enrich import enrich
 from fraudlens.operators.labels import classify
 from fraudlens.operators.sequence import period_change
 from fraudlens.plans._output import conform
-from fraudlens.warehouse import Warehouse
+from fraudlens.warehouse import Warehouse, stored
 
 FRAUD_SUMMARY = (
     "total_transaction bigint, flagged_txns bigint, flagged_pct decimal(22,2), total_volume decimal(22,2), "
@@ -202,8 +204,9 @@ def exposure_rollup(wh: Warehouse) -> DataFrame:
     """Exposure by channel, transaction country and calendar month, with every subtotal and the grand total.
 
     `all_channels`, `all_countries` and `all_months` are 1 where a row covers all values of that trait, which tells a
-    subtotal from the group of rows that lack it. Customers are counted anew for each row. The fact is
-    first summed up per customer and group, so the eight groupings copy those sums and not the fact.
+    subtotal from the group of rows that lack it. Customers are counted anew for each row. Amounts are
+    summed up per group first, and the subtotals are taken of those few sums. Customers are counted for one choice of
+    traits at a time, so that no task holds every customer once for each of the eight.
     """
     amount, flagged = F.col("amount_usd"), F.col("is_flagged") == 1
     rows = enrich(
@@ -211,16 +214,25 @@ def exposure_rollup(wh: Warehouse) -> DataFrame:
         wh,
         location={"country": "country"},
         date={"year_number": "year_number", "month_number": "month_number"},
-    )
-    summed = rows.groupBy("channel", "country", F.struct("year_number", "month_number").alias("month"), "customer_key").agg(
+    ).withColumn("month", F.struct("year_number", "month_number"))
+    traits = {"channel": "all_channels", "country": "all_countries", "month": "all_months"}
+    summed = rows.groupBy(*traits).agg(
         F.count("*").alias("n"), F.count_if(flagged).alias("k"), F.sum(amount).alias("v"), F.sum(F.when(flagged, amount)).alias("fv")
     )
-    g = summed.cube("channel", "country", "month").agg(
-        F.grouping("channel").alias("all_channels"),
-        F.grouping("country").alias("all_countries"),
-        F.grouping("month").alias("all_months"),
+    parts = summed.cube(*traits).agg(
+        *[F.grouping(trait).cast("int").alias(name) for trait, name in traits.items()],
+        F.sum("n").alias("n"), F.sum("k").alias("k"), F.sum("v").alias("v"), F.sum("fv").alias("fv"),
+    )
+    seen = stored(rows.where("customer_key is not null").select(*traits, "customer_key").distinct())
+    for kept in itertools.product([True, False], repeat=len(traits)):
+        chosen = [trait for trait, keep in zip(traits, kept) if keep]
+        found = seen if all(kept) else seen.select(*chosen, "customer_key").distinct()
+        flags = {name: F.lit(int(not keep)) for name, keep in zip(traits.values(), kept)}
+        counted = found.withColumns(flags).groupBy(*flags, *chosen).agg(F.count("*").alias("c"))
+        parts = parts.unionByName(counted, allowMissingColumns=True)
+    g = parts.groupBy(*traits.values(), *traits).agg(
         F.sum("n").alias("transactions"),
-        F.count_distinct("customer_key").alias("customers"),
+        F.coalesce(F.sum("c"), F.lit(0)).alias("customers"),
         F.sum("k").alias("flagged"),
         F.sum("v").alias("total_volume"),
         F.coalesce(F.sum("fv"), F.lit(0)).alias("flagged_volume"),

@@ -98,3 +98,12 @@ def test_trailing_windows_are_cut_and_sorted_by_longs(wh):
 def test_repeated_rows_are_compared_only_where_they_meet(wh):
     text = plan_of(audits.dedup_transactions(wh))
     assert text.rindex("Aggregate") < text.index("Exchange")
+
+
+def test_customers_are_not_copied_for_each_subtotal(wh):
+    copying = [line for line in plan_of(executive.exposure_rollup(wh)).splitlines() if "Expand" in line]
+    assert copying and not any("customer_key" in line for line in copying)
+
+
+def test_customers_and_accounts_are_looked_up_per_pair(wh):
+    assert re.search(r"Aggregate\(keys=\[account_key#\d+L, customer_key#\d+L\]", plan_of(wide.enrich_transactions(wh)))
