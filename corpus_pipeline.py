@@ -41,11 +41,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every text, and whether decoding them gives the text back."""
-    path = vocabulary(BPE_FILE)
-    encoded = docs.select("doc_id", "source", "lang", "text", bpe.encode(spark, F.col("text"), path).alias("ids"))
-    return encoded.select(
-        "doc_id", "source", "lang", "ids", F.size("ids").alias("n_tokens"),
-        (bpe.decode(spark, F.col("ids"), path) == F.coalesce("text", F.lit(""))).alias("decodes_back"),
+    found = bpe.encode_and_decode(spark, F.col("text"), vocabulary(BPE_FILE)).alias("found")
+    return docs.select("doc_id", "source", "lang", "text", found).select(
+        "doc_id", "source", "lang", "found.ids", F.size("found.ids").alias("n_tokens"),
+        (F.col("found.decoded") == F.coalesce("text", F.lit(""))).alias("decodes_back"),
     )
 
 

@@ -63,12 +63,12 @@ def mixed_word_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Number and digest of each document's token ids, and the digest of the text decoded from them."""
-    docs, path = read(spark, root, "documents"), vocabulary(BPE_FILE)
+    docs = read(spark, root, "documents")
     digest = lambda text: F.sha2(text.cast("binary"), 256)
-    return docs.select("doc_id", bpe.encode(spark, F.col("text"), path).alias("ids")).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        digest(F.concat_ws(",", F.col("ids").cast("array<string>"))).alias("ids_sha256"),
-        digest(bpe.decode(spark, F.col("ids"), path)).alias("decoded_sha256"),
+    return docs.select("doc_id", bpe.encode_and_decode(spark, F.col("text"), vocabulary(BPE_FILE)).alias("found")).select(
+        "doc_id", F.size("found.ids").cast("long").alias("n_tokens"),
+        digest(F.concat_ws(",", F.col("found.ids").cast("array<string>"))).alias("ids_sha256"),
+        digest(F.col("found.decoded")).alias("decoded_sha256"),
     )
 
 

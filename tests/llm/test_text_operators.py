@@ -80,6 +80,25 @@ def test_tokens_round_trip(spark):
     assert back.where("text != back").count() == 0 and back.count() == docs.count()
 
 
+def test_many_texts_at_once_equal_the_library_s(encoder):
+    library, draw = Tokenizer.from_file(bpe_file()), random.Random(6)
+    parts = ["a", " ", "  ", "\n", "\t", "!", "'s", "é", "ж", "中", "\xa0", "\u3000", "7", "<|endof", "text|>", "<|endoftext|>", "ing", " the", "x" * 70]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(3000)]
+    raw = [t.encode() for t in texts]
+    ids, at = encoder.encode_texts(np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)]))
+    assert [ids[a:b].tolist() for a, b in zip(at[:-1], at[1:], strict=True)] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_encoding_runs_once_where_the_text_is_decoded_too(spark, capsys):
+    docs = odd_docs(spark)
+    path = bpe_file()
+    found = docs.select("text", bpe.encode_and_decode(spark, F.col("text"), path).alias("found"), bpe.encode(spark, F.col("text"), path).alias("ids"))
+    assert found.where("found.decoded != coalesce(text, '') or found.ids != ids").count() == 0
+    queries.document_tokens(spark, sf_dir()).explain()
+    evaluated = next(line for line in capsys.readouterr().out.splitlines() if "ArrowEvalPython" in line)
+    assert evaluated.count("(text#") == 1
+
+
 def test_line_tokens_add_up(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], queries.RANK_FILE)
     docs = odd_docs(spark, "a\n\n\nb c\nlast")
