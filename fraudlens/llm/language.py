@@ -40,22 +40,28 @@ class ByteContextModel:
     bits: np.ndarray
     width: int
 
-    def code_lengths(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Bits of each text under each language; a text starts as if after line breaks."""
+    def code_lengths(self, data: np.ndarray, offsets: np.ndarray, block: int = 1 << 18) -> np.ndarray:
+        """Bits of each text under each language; a text starts as if after line breaks.
+
+        Works on `block` bytes at a time, as a byte takes some fifty times its size here.
+        """
         total = np.zeros((len(offsets) - 1, len(self.languages)))
-        if not len(data):
-            return total
-        now = self.symbols[data].astype(np.int32)
-        start = self.symbols[10]
-        filled = offsets[:-1][np.diff(offsets) > 0]
-        context = np.zeros(len(now), np.int32)
-        for back in range(ORDER, 0, -1):
-            before = np.concatenate([np.full(back, start, np.int32), now[:-back]])[: len(now)]
-            for i in range(back):
-                before[np.minimum(filled + i, len(now) - 1)[filled + i < len(now)]] = start
-            context = context * self.width + before
-        cost = self.bits[self.state[context] * self.width + now]
-        total[np.diff(offsets) > 0] = np.add.reduceat(cost, filled, axis=0, dtype=np.float64)
+        start, filled = self.symbols[10], np.flatnonzero(np.diff(offsets))
+        begin = offsets[filled]
+        for at in range(0, len(data), block):
+            low = max(at - ORDER, 0)  # the first byte's context lies before the block
+            now = self.symbols[data[low : at + block]]
+            begun = begin[slice(*np.searchsorted(begin, [low, at + block]))] - low
+            context = np.zeros(len(now), np.int32)
+            for back in range(ORDER, 0, -1):
+                before = np.concatenate([np.full(back, start, np.int32), now])[: len(now)]
+                for i in range(back):
+                    before[begun[begun + i < len(now)] + i] = start
+                context = context * self.width + before
+            cost = self.bits[self.state[context] * self.width + now][at - low :]
+            parts = np.union1d(begun[begun >= at - low] + low, at)
+            texts = filled[np.searchsorted(begin, parts, side="right") - 1]
+            total[texts] += np.add.reduceat(cost, parts - at, axis=0, dtype=np.float64)
         return total
 
 

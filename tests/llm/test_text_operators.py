@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -46,6 +47,22 @@ def test_code_lengths_sum_over_context_probabilities():
     assert both[0] == both[2] and both[1] == 0
 
 
+def test_code_lengths_of_large_texts_take_little_memory():
+    grams = np.array([0x0A0A0A61, 0x0A0A6162, 0x0A616261, 0x61626162, 0x62616261])
+    model = language.fit(np.array(["x", "y"] * 5), np.repeat(grams, 2), np.arange(1.0, 11), 100)
+    data = np.frombuffer(b"ab" * 1_500_000 + b"b" + b"aab" * 5, np.uint8)
+    offsets = np.array([0, 0, 3_000_000, 3_000_001, 3_000_001, len(data)])
+    tracemalloc.start()
+    found = model.code_lengths(data, offsets)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30e6
+    short = np.array([0, 0, 10, 11, 11, 26])
+    for block in (1, 2, 3, 4, 7, 100):
+        assert np.allclose(model.code_lengths(data[-26:], short, block), model.code_lengths(data[-26:], short))
+    assert np.allclose(found[2:], model.code_lengths(data[-16:], np.array([0, 1, 1, 16]))) and not found[0].any()
+
+
 def test_languages_of_odd_rows(spark):
     docs = odd_docs(spark)
     model = language.train(docs.withColumn("lang", F.lit("xx")))
